@@ -42,6 +42,51 @@ TYPED_HOURS = (
 CONTRACT_HOURS = ("Hrs_RN_ctr", "Hrs_LPN_ctr", "Hrs_CNA_ctr")
 DIRECT_CARE_ROLES = ("RN", "LPN", "CNA")
 
+# Provider Information snapshot columns, in feed order.
+PROVIDER_FEED_COLUMNS = (
+    "CMS_Certification_Number_CCN",
+    "Provider_Name",
+    "Provider_Address",
+    "City_Town",
+    "State",
+    "ZIP_Code",
+    "County_Parish",
+    "Ownership_Type",
+    "Number_of_Certified_Beds",
+    "Average_Number_of_Residents_per_Day",
+    "Provider_Type",
+    "Legal_Business_Name",
+    "Date_First_Approved_to_Provide_Medicare_and_Medicaid_Services",
+    "Overall_Rating",
+    "Total_nursing_staff_turnover",
+    "Registered_Nurse_turnover",
+    "Latitude",
+    "Longitude",
+    "Processing_Date",
+)
+
+# Health Deficiencies (citations) columns, in feed order.
+CITATION_FEED_COLUMNS = (
+    "CMS_Certification_Number_CCN",
+    "Provider_Name",
+    "State",
+    "Survey_Date",
+    "Survey_Type",
+    "Deficiency_Prefix",
+    "Deficiency_Category",
+    "Deficiency_Tag_Number",
+    "Deficiency_Description",
+    "Scope_Severity_Code",
+    "Deficiency_Corrected",
+    "Correction_Date",
+    "Inspection_Cycle",
+    "Standard_Deficiency",
+    "Complaint_Deficiency",
+    "Infection_Control_Inspection_Deficiency",
+    "Citation_under_IDR",
+    "Processing_Date",
+)
+
 PROVIDER_KEY = "CMS_Certification_Number_CCN"
 CITATION_KEY = "CMS_Certification_Number_CCN"
 

@@ -61,7 +61,7 @@ def detail(fact: DataFrame, dim: DataFrame, state: str | None = None, provider_n
 
 
 def staffing_detail(fact, dim, state=None, provider_name=None) -> DataFrame:
-    return detail(fact, dim, state, provider_name).orderBy("Year_Month", "CCN", "State")
+    return detail(fact, dim, state, provider_name).orderBy(*[F.col(c).asc_nulls_last() for c in ("Year_Month", "CCN", "State")])
 
 
 def kpi_summary(fact, dim, state=None, provider_name=None) -> DataFrame:
@@ -119,7 +119,7 @@ def facility_contractor_means(fact, dim, state=None, provider_name=None) -> Data
 def top_contractor_share(fact, dim, state=None, provider_name=None, n: int = 10) -> DataFrame:
     """The `n` facility groups with the highest mean contractor share."""
     means = facility_contractor_means(fact, dim, state, provider_name)
-    return means.orderBy(F.col("Contractor_Hour_Pct").desc(), *[F.col(c).asc() for c in FACILITY_GROUP]).limit(n)
+    return means.orderBy(F.col("Contractor_Hour_Pct").desc(), *[F.col(c).asc_nulls_last() for c in FACILITY_GROUP]).limit(n)
 
 
 def occupancy_vs_hprd(fact, dim) -> DataFrame:
@@ -135,7 +135,7 @@ def occupancy_vs_hprd(fact, dim) -> DataFrame:
         occupancy.alias("Occupancy_Rate_Pct"),
         "Monthly_HPRD",
         "Contractor_Hour_Pct",
-    ).orderBy(F.col("Occupancy_Rate_Pct").desc(), "Provider_Name", "State", "Year_Month")
+    ).orderBy(F.col("Occupancy_Rate_Pct").desc(), *[F.col(c).asc_nulls_last() for c in ("Provider_Name", "State", "Year_Month")])
 
 
 CONTRACT_GROUP = ("Provider_Name", "State", "City", "Ownership_Type")

@@ -107,6 +107,11 @@ SELECT {_SILVER_OUTPUT} FROM (
 
 STAFFING_QUARANTINE_ROWS_SQL = f"SELECT * FROM ({STAFFING_VALIDATION_SQL}) WHERE quarantine_reason IS NOT NULL"
 
+
+def staffing_quarantine_sql(run_time: str) -> str:
+    """Rejected rows as quarantined at `run_time` (a UTC 'yyyy-MM-dd HH:mm:ss' text)."""
+    return f"SELECT *, TIMESTAMP '{run_time}' AS quarantined_at FROM ({STAFFING_QUARANTINE_ROWS_SQL})"
+
 QUARANTINE_REASON_COUNTS_SQL = f"""
 SELECT quarantine_reason, count(*) AS rows,
   100.0 * count(*) / (SELECT count(*) FROM nurse_staffing_daily) AS pct_of_input

@@ -79,6 +79,27 @@ def silver_staffing(raw: DataFrame) -> DataFrame:
     return dedupe_staffing(type_staffing(valid))
 
 
+# Raw columns that determine the daily measures: the rule inputs, the state
+# and the nine typed hours.
+MEASURE_INPUTS = ("PROVNUM", "STATE", "WorkDate", "MDScensus", *S.TYPED_HOURS)
+
+
+def silver_measures(raw: DataFrame) -> DataFrame:
+    """The measure columns of silver staffing, reading only the columns they need.
+
+    Returns CCN, WorkDate, State, MDScensus, the nine typed hours and the daily
+    totals and HPRD, with exactly the values of `silver_staffing`: its survivor
+    order starts with State, census and the nine hours, so rows that tie on
+    those eleven keys carry identical measures and the remaining tie-breakers
+    cannot change them. Pruning the other 20 text columns before the scan and
+    the shuffle is something the optimizer cannot infer by itself.
+    """
+    valid, _ = split_valid(validate_staffing(raw.select(*MEASURE_INPUTS)))
+    typed = type_staffing(valid)
+    first = ["State", "MDScensus", *S.TYPED_HOURS]
+    return keep_first(typed, ["CCN", "WorkDate"], first).drop("PROVNUM")
+
+
 def conform_providers(raw: DataFrame) -> DataFrame:
     """Provider rows as the twelve dimension columns, before de-duplication.
 

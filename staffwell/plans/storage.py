@@ -53,6 +53,12 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/staffwell-{purpose}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` materialised in the shared folder, its lineage cut (survives executor loss)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _bare(path: str) -> str:
     """A path without its scheme, for comparing catalog locations with roots."""
     return path.rstrip("/").split(":", 1)[-1] if ":" in path.split("/", 1)[0] else path.rstrip("/")

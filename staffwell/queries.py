@@ -29,8 +29,13 @@ def silver_staffing_of(spark: SparkSession, folder: str) -> DataFrame:
     return silver.silver_staffing(Feeds(spark, folder).staffing())
 
 
+def measures_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver staffing measure columns (same values, fewer columns read)."""
+    return silver.silver_measures(Feeds(spark, folder).staffing())
+
+
 def gold_fact_of(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.monthly_fact(silver_staffing_of(spark, folder))
+    return gold.monthly_fact(measures_of(spark, folder))
 
 
 def gold_provider_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +47,7 @@ def silver_citations_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_of(spark: SparkSession, folder: str) -> DataFrame:
-    return st.facility_staffing_profile(silver_staffing_of(spark, folder))
+    return st.facility_staffing_profile(measures_of(spark, folder))
 
 
 def _star(spark, folder):
@@ -177,15 +182,15 @@ def state_ownership_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_monthly_hprd(spark: SparkSession, folder: str) -> DataFrame:
-    return st.state_monthly_hprd(silver_staffing_of(spark, folder))
+    return st.state_monthly_hprd(measures_of(spark, folder))
 
 
 def ownership_monthly_hprd(spark: SparkSession, folder: str) -> DataFrame:
-    return st.ownership_monthly_hprd(silver_staffing_of(spark, folder), gold_provider_of(spark, folder))
+    return st.ownership_monthly_hprd(measures_of(spark, folder), gold_provider_of(spark, folder))
 
 
 def national_monthly_staffing(spark: SparkSession, folder: str) -> DataFrame:
-    return st.national_monthly_staffing(silver_staffing_of(spark, folder))
+    return st.national_monthly_staffing(measures_of(spark, folder))
 
 
 def staffing_by_county(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,11 +198,11 @@ def staffing_by_county(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contractor_reliance_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    return st.contractor_reliance_by_role(silver_staffing_of(spark, folder))
+    return st.contractor_reliance_by_role(measures_of(spark, folder))
 
 
 def hours_component_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    return st.hours_component_mismatch(silver_staffing_of(spark, folder))
+    return st.hours_component_mismatch(measures_of(spark, folder))
 
 
 def facility_staffing_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,23 +210,23 @@ def facility_staffing_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facility_quarter_staffing(spark: SparkSession, folder: str) -> DataFrame:
-    return st.facility_quarter_staffing(silver_staffing_of(spark, folder))
+    return st.facility_quarter_staffing(measures_of(spark, folder))
 
 
 def weekend_weekday_hprd(spark: SparkSession, folder: str) -> DataFrame:
-    return st.weekend_weekday_hprd(silver_staffing_of(spark, folder))
+    return st.weekend_weekday_hprd(measures_of(spark, folder))
 
 
 def low_hprd_days(spark: SparkSession, folder: str) -> DataFrame:
-    return st.low_hprd_days(silver_staffing_of(spark, folder), LOW_HPRD_THRESHOLD)
+    return st.low_hprd_days(measures_of(spark, folder), LOW_HPRD_THRESHOLD)
 
 
 def facility_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return st.facility_reporting_gaps(silver_staffing_of(spark, folder))
+    return st.facility_reporting_gaps(measures_of(spark, folder))
 
 
 def rolling_7day_hprd(spark: SparkSession, folder: str) -> DataFrame:
-    return st.rolling_7day_hprd(silver_staffing_of(spark, folder))
+    return st.rolling_7day_hprd(measures_of(spark, folder))
 
 
 def hprd_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +257,7 @@ def state_mismatch_facilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    s = silver_staffing_of(spark, folder)
+    s = measures_of(spark, folder)
     return fac.silver_gold_reconciliation(s, gold.monthly_fact(s))
 
 

@@ -1,9 +1,11 @@
 """Tolerant parsing of text feed values into typed columns.
 
 Every feed column arrives as text. These helpers turn text into numbers, dates
-and keys with one rule each, using only built-in expressions so that they stay
-inside whole-stage code generation and behave the same whether or not the
-session runs in ANSI mode (they never raise on bad input).
+and keys with one rule each. Each rule is one built-in SQL expression over a
+column name (the `*_sql` functions return its text; the others wrap it in a
+Column), so it stays inside whole-stage code generation, costs a single call
+to build, and behaves the same whether or not the session runs in ANSI mode:
+no rule raises on bad input.
 """
 
 from __future__ import annotations
@@ -23,59 +25,83 @@ CCN_WIDTH = 6
 ZIP_WIDTH = 5
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def ref(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def is_number(value: Column | str) -> Column:
+def text_sql(name: str) -> str:
+    return f"CAST({ref(name)} AS STRING)"
+
+
+def is_number_sql(name: str) -> str:
+    return f"coalesce(trim({text_sql(name)}) RLIKE r'{DECIMAL_LITERAL}', false)"
+
+
+def number_sql(name: str) -> str:
+    t = f"trim({text_sql(name)})"
+    return f"CASE WHEN {t} RLIKE r'{DECIMAL_LITERAL}' THEN try_cast({t} AS DOUBLE) END"
+
+
+def compact_date_sql(name: str) -> str:
+    t = text_sql(name)
+    return f"CASE WHEN {t} RLIKE r'{EIGHT_DIGITS}' THEN try_to_date({t}, 'yyyyMMdd') END"
+
+
+def iso_date_sql(name: str) -> str:
+    t = text_sql(name)
+    return f"CASE WHEN {t} RLIKE r'{ISO_DATE}' THEN try_to_date({t}, 'yyyy-MM-dd') END"
+
+
+def is_blank_sql(name: str) -> str:
+    return f"({ref(name)} IS NULL OR trim({text_sql(name)}) = '')"
+
+
+def is_number(name: str) -> Column:
     """True when the text, trimmed of spaces, is a finite decimal literal."""
-    return F.coalesce(F.trim(_col(value)).rlike(DECIMAL_LITERAL), F.lit(False))
+    return F.expr(is_number_sql(name))
 
 
-def number_or_null(value: Column | str) -> Column:
+def number_or_null(name: str) -> Column:
     """The text as a double when it is a number, else NULL."""
-    v = F.trim(_col(value))
-    return F.when(v.rlike(DECIMAL_LITERAL), v.try_cast("double"))
+    return F.expr(number_sql(name))
 
 
-def number_or_zero(value: Column | str) -> Column:
+def number_or_zero(name: str) -> Column:
     """The text as a double when it is a number, else 0.0 (NULL, blank and junk)."""
-    return F.coalesce(number_or_null(value), F.lit(0.0))
+    return F.expr(f"coalesce({number_sql(name)}, 0.0D)")
 
 
-def integer_part(value: Column | str) -> Column:
+def integer_part(name: str) -> Column:
     """Integer part (truncated toward zero) of a numeric text, NULL otherwise."""
-    return number_or_null(value).try_cast("int")
+    return F.expr(f"try_cast({number_sql(name)} AS INT)")
 
 
-def compact_date(value: Column | str) -> Column:
+def compact_date(name: str) -> Column:
     """A yyyyMMdd text of exactly eight digits forming a real date, else NULL."""
-    v = _col(value)
-    return F.when(v.rlike(EIGHT_DIGITS), F.try_to_date(v, "yyyyMMdd"))
+    return F.expr(compact_date_sql(name))
 
 
-def iso_date(value: Column | str) -> Column:
+def iso_date(name: str) -> Column:
     """A yyyy-MM-dd text forming a real date, else NULL."""
-    v = _col(value)
-    return F.when(v.rlike(ISO_DATE), F.try_to_date(v, "yyyy-MM-dd"))
+    return F.expr(iso_date_sql(name))
 
 
-def is_blank(value: Column | str) -> Column:
+def is_blank(name: str) -> Column:
     """NULL or empty after trimming spaces."""
-    v = _col(value)
-    return v.isNull() | (F.trim(v) == "")
+    return F.expr(is_blank_sql(name))
 
 
-def padded_key(value: Column | str, width: int = CCN_WIDTH) -> Column:
+def padded_key(name: str, width: int = CCN_WIDTH) -> Column:
     """Trim spaces and left-pad with zeros to `width`; longer values are cut.
 
     Blank input yields NULL rather than a string of zeros, so a missing key is
     never mistaken for a real one.
     """
-    v = F.trim(_col(value).cast("string"))
-    return F.when(v != "", F.lpad(v, width, "0"))
+    t = f"trim({text_sql(name)})"
+    return F.expr(f"CASE WHEN {t} != '' THEN lpad({t}, {int(width)}, '0') END")
 
 
-def scrub_text(value: Column | str) -> Column:
+def scrub_text(name: str) -> Column:
     """Remove every double quote, then trim spaces."""
-    return F.trim(F.translate(_col(value), '"', ""))
+    return F.expr(f"trim(translate({ref(name)}, '\"', ''))")

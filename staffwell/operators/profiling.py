@@ -3,11 +3,11 @@ parse-failure counts, and the spellings of the facility key."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwell import schema as S
-from staffwell.functions.parsing import compact_date, is_number, iso_date, padded_key
+from staffwell.functions.parsing import compact_date_sql, is_number_sql, iso_date_sql, padded_key, text_sql
 
 # Columns with a parse rule, per feed; every other column has none.
 NUMERIC_RULE_COLUMNS = {
@@ -22,52 +22,44 @@ NUMERIC_RULE_COLUMNS = {
     "health_citations": ("Deficiency_Tag_Number", "Inspection_Cycle"),
 }
 DATE_RULE_COLUMNS = {
-    "nurse_staffing_daily": {"WorkDate": compact_date},
-    "health_citations": {"Survey_Date": iso_date},
+    "nurse_staffing_daily": {"WorkDate": compact_date_sql},
+    "health_citations": {"Survey_Date": iso_date_sql},
 }
 
 
-def _passes(table: str, column: str) -> Column | None:
-    c = F.col(column).cast("string")
+def _rule_sql(table: str, column: str) -> str | None:
+    """SQL that is true when a (non-blank) value passes the column's rule."""
     if column in NUMERIC_RULE_COLUMNS.get(table, ()):
-        return is_number(c)
+        return is_number_sql(column)
     parse = DATE_RULE_COLUMNS.get(table, {}).get(column)
     if parse is not None:
-        return parse(c).isNotNull()
+        return f"({parse(column)}) IS NOT NULL"
     return None
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """One row per column: rows, nulls, blanks and values failing the rule.
 
-    All counts come from a single aggregation pass over the table; the one
-    result row is then unpivoted.
+    All counts come from a single aggregation pass over the table (each a
+    `count_if`, combined map-side); the one result row is then unpivoted with
+    `stack`.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = ["count(1) AS _rows"]
     for i, name in enumerate(df.columns):
-        c = F.col(name).cast("string")
-        blank = c.isNotNull() & (F.trim(c) == "")
-        aggs.append(F.count(F.when(c.isNull(), F.lit(1))).alias(f"_n{i}"))
-        aggs.append(F.count(F.when(blank, F.lit(1))).alias(f"_b{i}"))
-        rule = _passes(table, name)
-        bad = F.lit(0) if rule is None else F.count(F.when(c.isNotNull() & (F.trim(c) != "") & ~rule, F.lit(1)))
-        aggs.append(bad.cast("long").alias(f"_x{i}"))
-    one = df.agg(*aggs)
-    per_column = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(name).alias("column_name"),
-                    F.col(f"_n{i}").alias("nulls"),
-                    F.col(f"_b{i}").alias("blanks"),
-                    F.col(f"_x{i}").alias("bad"),
-                )
-                for i, name in enumerate(df.columns)
-            ]
-        )
-    ).alias("p")
-    return one.select(F.lit(table).alias("table_name"), F.col("_rows").alias("rows"), per_column).select(
-        "table_name", "p.column_name", "rows", "p.nulls", "p.blanks", "p.bad"
+        c = text_sql(name)
+        present = f"{c} IS NOT NULL AND trim({c}) != ''"
+        rule = _rule_sql(table, name)
+        bad = "0L" if rule is None else f"count_if({present} AND NOT ({rule}))"
+        aggs += [
+            f"count_if({c} IS NULL) AS _n{i}",
+            f"count_if({c} IS NOT NULL AND trim({c}) = '') AS _b{i}",
+            f"{bad} AS _x{i}",
+        ]
+    one = df.selectExpr(*aggs)
+    pairs = ", ".join(f"'{name}', _n{i}, _b{i}, _x{i}" for i, name in enumerate(df.columns))
+    unpivot = f"stack({len(df.columns)}, {pairs}) AS (column_name, nulls, blanks, bad)"
+    return one.selectExpr(f"'{table}' AS table_name", "_rows AS rows", unpivot).select(
+        "table_name", "column_name", "rows", "nulls", "blanks", "bad"
     )
 
 

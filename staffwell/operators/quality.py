@@ -29,7 +29,7 @@ def staffing_rules() -> list[tuple[str, Column]]:
     census = number_or_null("MDScensus")
     return [
         (S.MISSING_PROVIDER_NUM, is_blank("PROVNUM")),
-        (S.INVALID_WORK_DATE, compact_date(F.col("WorkDate").cast("string")).isNull()),
+        (S.INVALID_WORK_DATE, compact_date("WorkDate").isNull()),
         (S.INVALID_CENSUS_VALUE, ~is_number("MDScensus") | (census < 0)),
     ]
 

@@ -40,7 +40,7 @@ def type_staffing(valid: DataFrame) -> DataFrame:
         if name == "STATE":
             out.append(F.trim(F.col("STATE")).alias("State"))
         elif name == "WorkDate":
-            out.append(compact_date(F.col("WorkDate").cast("string")).alias("WorkDate"))
+            out.append(compact_date("WorkDate").alias("WorkDate"))
         elif name == "MDScensus":
             out.append(number_or_null("MDScensus").alias("MDScensus"))
         elif name in S.TYPED_HOURS:

@@ -90,7 +90,7 @@ def duplicate_staffing_days(spark: SparkSession, folder: str) -> DataFrame:
     raw = Feeds(spark, folder).staffing()
     valid, _ = quality.split_valid(quality.validate_staffing(raw))
     keyed = valid.withColumns(
-        {"_ccn": padded_key("PROVNUM"), "_day": compact_date(valid["WorkDate"].cast("string"))}
+        {"_ccn": padded_key("PROVNUM"), "_day": compact_date("WorkDate")}
     )
     report = quality.duplicate_key_report(keyed, ["_ccn", "_day"], valid.columns)
     return report.select(

@@ -21,11 +21,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Daily values are also summed as whole millionths in 64-bit integers: exact
+# for inputs with up to six decimals, and far cheaper to aggregate than wide
+# decimals (a sum of decimal(18,6) needs 28 digits and falls back to BigDecimal).
+MICROS = 1_000_000
+
+
 def exact(value: Column | str) -> Column:
     """A double measure as an exact decimal (NULL if it does not fit)."""
     return _col(value).try_cast(EXACT)
 
 
+def micros(value: Column | str) -> Column:
+    """A double measure as a whole number of millionths (rounded half up)."""
+    return F.round(_col(value) * F.lit(float(MICROS))).try_cast("long")
+
+
+def micros_half_up(total: Column, places: int = 2) -> Column:
+    """A sum of millionths rounded half up to `places`, as double."""
+    return whole_ratio_half_up(total, F.lit(MICROS), places)
+
+
 def round_half_up(value: Column | str, places: int = 2) -> Column:
     """Round an exact decimal half up (away from zero) and publish as double."""
     return F.round(_col(value), places).cast("double")
@@ -46,6 +62,15 @@ def ratio_half_up(num: Column, den: Column, places: int = 2, scale: int = 1) ->
     return F.when(den > 0, signed / F.lit(float(unit))).otherwise(F.lit(0.0))
 
 
+def whole_ratio_half_up(num: Column, den: Column, places: int = 2, scale: int = 1) -> Column:
+    """`ratio_half_up` for whole numbers (such as sums of millionths).
+
+    Both are widened to 38-digit decimals first, so the scaled numerator can
+    never overflow a 64-bit integer.
+    """
+    return ratio_half_up(num.cast("decimal(38,0)"), den.cast("decimal(38,0)"), places, scale)
+
+
 def guarded_ratio(num: Column | str, den: Column | str, scale: float = 1.0) -> Column:
     """`scale * num / den` as double when den > 0, else 0.0 (no rounding)."""
     n, d = _col(num), _col(den)

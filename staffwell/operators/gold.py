@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwell import schema as S
-from staffwell.functions.measures import exact, ratio_half_up, round_half_up
+from staffwell.functions.measures import MICROS, micros, micros_half_up, whole_ratio_half_up
 from staffwell.operators.quality import keep_first
 
 
@@ -17,21 +17,22 @@ def year_month(day: str = "WorkDate"):
 def monthly_fact(silver: DataFrame) -> DataFrame:
     """Roll silver staffing up to one row per CCN, State and Year_Month.
 
-    Sums are exact decimals; the weighted HPRD and the contractor share are
-    ratios of those sums; every measure is rounded half up to two places only
-    at the end. One partial + final hash aggregate: a hot state or facility is
-    combined map-side before the shuffle.
+    Sums are exact whole numbers of millionths (64-bit, fast to aggregate);
+    the weighted HPRD and the contractor share are ratios of those sums; every
+    measure is rounded half up to two places only at the end. One partial +
+    final hash aggregate: a hot state or facility is combined map-side before
+    the shuffle.
     """
     rows = silver.select(
         "CCN",
         "State",
         year_month().alias("Year_Month"),
-        exact("MDScensus").alias("census"),
-        exact("Total_Nurse_Hours").alias("nurse"),
-        exact("Hrs_RN").alias("rn"),
-        exact("Hrs_LPN").alias("lpn"),
-        exact("Hrs_CNA").alias("cna"),
-        exact("Total_Contract_Hours").alias("contract"),
+        micros("MDScensus").alias("census"),
+        micros("Total_Nurse_Hours").alias("nurse"),
+        micros("Hrs_RN").alias("rn"),
+        micros("Hrs_LPN").alias("lpn"),
+        micros("Hrs_CNA").alias("cna"),
+        micros("Total_Contract_Hours").alias("contract"),
     )
     sums = rows.groupBy(*S.FACT_KEYS).agg(
         F.count(F.lit(1)).alias("days"),
@@ -44,14 +45,14 @@ def monthly_fact(silver: DataFrame) -> DataFrame:
     )
     return sums.select(
         *S.FACT_KEYS,
-        ratio_half_up(F.col("census"), F.col("days")).alias("Avg_Daily_Census"),
-        round_half_up("nurse").alias("Total_Nurse_Hours"),
-        round_half_up("rn").alias("Total_RN_Hours"),
-        round_half_up("lpn").alias("Total_LPN_Hours"),
-        round_half_up("cna").alias("Total_CNA_Hours"),
-        round_half_up("contract").alias("Total_Contract_Hours"),
-        ratio_half_up(F.col("nurse"), F.col("census")).alias("Monthly_HPRD"),
-        ratio_half_up(F.col("contract"), F.col("nurse"), scale=100).alias("Contractor_Hour_Pct"),
+        whole_ratio_half_up(F.col("census"), F.col("days") * F.lit(MICROS)).alias("Avg_Daily_Census"),
+        micros_half_up(F.col("nurse")).alias("Total_Nurse_Hours"),
+        micros_half_up(F.col("rn")).alias("Total_RN_Hours"),
+        micros_half_up(F.col("lpn")).alias("Total_LPN_Hours"),
+        micros_half_up(F.col("cna")).alias("Total_CNA_Hours"),
+        micros_half_up(F.col("contract")).alias("Total_Contract_Hours"),
+        whole_ratio_half_up(F.col("nurse"), F.col("census")).alias("Monthly_HPRD"),
+        whole_ratio_half_up(F.col("contract"), F.col("nurse"), scale=100).alias("Contractor_Hour_Pct"),
     )
 
 

@@ -161,3 +161,5 @@ SELECT
 FROM health_citations
 WHERE {padded(scrub('CMS_Certification_Number_CCN'), 6)} IS NOT NULL
 """
+
+SCRUB_STRINGS_SQL = "SELECT " + ", ".join(f"{scrub(c)} AS {c}" for c in S.PROVIDER_FEED_COLUMNS) + " FROM provider_info"

@@ -8,15 +8,16 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
-from conftest import feeds_dir, rows_equal, spark_rows
+from conftest import duck_for, feeds_dir, rows_equal, spark_rows
 from pyspark.sql import functions as F
 
 from staffwell import queries
 from staffwell import schema as S
-from staffwell.plans import ingest, refresh
+from staffwell.plans import ingest, jobs_sql, refresh
 from staffwell.plans.storage import GOLD_DB, SILVER_DB, TableStore
 from staffwell.sources.feeds import Feeds
 from staffwell.sources.listing import csv_manifest
+from staffwell.sources.listing_sql import CSV_MANIFEST_SQL
 
 RUN = datetime(2024, 10, 15, 6, 0, tzinfo=timezone.utc)
 SMALL = "sf0.001"
@@ -163,3 +164,16 @@ def test_incremental_selection_advances_the_mark(spark, scratch):
     assert first and all(r["modified_time"] > first_mark.replace(tzinfo=None) for r in first)
     assert len({r["new_mark"] for r in first}) == 1
     assert ingest.incremental_feed_ingest(spark, listing, folder, marks, first_mark).count() == 0
+
+
+def test_refresh_report_matches_reference_sql(spark, scratch):
+    store = store_in(spark, scratch)
+    report = refresh.refresh_end_to_end(spark, *feeds(spark), store, RUN)
+    rows_equal(spark_rows(report), duck_for(feeds_dir(SMALL)).execute(jobs_sql.REFRESH_END_TO_END_SQL).fetchall())
+    rows_equal(spark_rows(refresh.catalog_table_counts(store)), spark_rows(report))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_csv_manifest_matches_reference_sql(spark, scale):
+    got = csv_manifest(Feeds(spark, feeds_dir(scale)).listing())
+    rows_equal(spark_rows(got), duck_for(feeds_dir(scale)).execute(CSV_MANIFEST_SQL).fetchall())

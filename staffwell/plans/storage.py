@@ -6,8 +6,12 @@ Spark catalog.
   previous version in place and readable; nothing partial is ever visible.
 * **Append** adds files to a fixed location (the quarantine) and refreshes the
   table's partitions.
-* **Upsert partitions** rewrites only the partitions a change touches, using
-  dynamic partition overwrite.
+* **Upsert partitions** writes the partitions a change touches to a fresh
+  folder and re-points only those partitions in the catalog; untouched
+  partitions keep their files.
+
+Nothing is ever deleted: replaced versions and re-pointed partitions keep
+their old files, which a retention job of the operator's choosing can remove.
 
 Tables are external Parquet tables with an explicit schema, so partition
 values read back as text exactly as written (`01` stays `01`), and an empty
@@ -28,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BRONZE_DB = "healthcare_bronze"
 SILVER_DB = "healthcare_silver"
 GOLD_DB = "healthcare_gold"
 
@@ -72,6 +77,14 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _spec(columns: Sequence[str], values: Sequence[object]) -> str:
+    """A partition spec; NULL and empty values name the default partition."""
+    parts = []
+    for c, v in zip(columns, values):
+        parts.append(f"`{c}` = NULL" if v is None or v == "" else f"`{c}` = {_sql_text(str(v))}")
+    return ", ".join(parts)
+
+
 @dataclass
 class TableStore:
     """Warehouse tables under one root folder, registered in the catalog."""
@@ -112,10 +125,13 @@ class TableStore:
             return df.write.partitionBy(*partition_by).option("compression", "snappy")
         return df.write.option("compression", "snappy")
 
+    def _fresh(self, name: str, kind: str) -> str:
+        return f"{self.root}/{name}/{kind}-{self.version}-{uuid.uuid4().hex[:8]}"
+
     def replace(self, df: DataFrame, database: str, name: str, partition_by: Sequence[str] = ()) -> str:
         """Write `df` as the table's new version, then switch the catalog to it."""
-        path = f"{self.root}/{name}/v-{self.version}"
-        self._writer(df, partition_by).mode("overwrite").parquet(path)
+        path = self._fresh(name, "v")
+        self._writer(df, partition_by).mode("errorifexists").parquet(path)
         self.register(database, name, df.schema, path, partition_by)
         return path
 
@@ -126,21 +142,35 @@ class TableStore:
         self.register(database, name, df.schema, path, partition_by)
         return path
 
-    def upsert_partitions(self, df: DataFrame, database: str, name: str, partition_by: Sequence[str]) -> str:
-        """Rewrite exactly the partitions present in `df`; others stay untouched.
-
-        `df` must not read from the table's own files: callers materialise it
-        first (checkpoint) when it is derived from the table.
+    def upsert_partitions(
+        self,
+        df: DataFrame,
+        database: str,
+        name: str,
+        partition_by: Sequence[str],
+        emptied: Sequence[Sequence[object]] = (),
+    ) -> str:
+        """Replace exactly the partitions present in `df`; drop the `emptied` ones.
+
+        The new partitions are written to a fresh folder, then each is added to
+        (or re-pointed in) the catalog table; other partitions keep their files.
+        The partition values of `df` are a bounded set of touched partitions.
         """
-        path = self.location(database, name)
-        (
-            self._writer(df, partition_by)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(path)
-        )
-        self.register(database, name, df.schema, path, partition_by)
-        self.spark.sql(f"REFRESH TABLE {self.qualified(database, name)}")
+        path = self._fresh(name, "p")
+        self._writer(df, partition_by).mode("errorifexists").parquet(path)
+        staged = f"_staged_{name}_{uuid.uuid4().hex[:8]}"
+        self.register(database, staged, df.schema, path, partition_by)
+        table = self.qualified(database, name)
+        for row in df.select(*partition_by).distinct().collect():
+            spec = _spec(partition_by, list(row))
+            where = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(database, staged)} PARTITION ({spec})")
+            location = where.filter(F.col("col_name") == "Location").first()["data_type"]
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {_sql_text(location)}")
+            self.spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {_sql_text(location)}")
+        for values in emptied:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec(partition_by, list(values))})")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(database, staged)}")
+        self.spark.sql(f"REFRESH TABLE {table}")
         return path
 
     def read(self, database: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -104,28 +104,28 @@ def test_ingest_folder(spark, scratch):
     _write_csv(landing, "notes.txt", "a\n1\n")
     os.makedirs(os.path.join(landing, "sub"))
     _write_csv(os.path.join(landing, "sub"), "inner.csv", "a\n1\n")
-    bronze = tempfile.mkdtemp(prefix="bronze-", dir=scratch)
+    bronze = store_in(spark, scratch)
     report = {r["file_name"]: r for r in ingest.ingest_folder_to_bronze(spark, landing, bronze, RUN).collect()}
     assert set(report) == {"Daily Staffing (Q2).CSV", "b[1].csv", "header_only.csv"}
     assert report["Daily Staffing (Q2).CSV"]["table_name"] == "Daily_Staffing__Q2_"
     assert report["b[1].csv"]["table_name"] == "b_1_"
     assert report["header_only.csv"]["status"] == "skipped" and report["header_only.csv"]["row_count"] == 0
-    loaded = spark.read.parquet(os.path.join(bronze, "Daily_Staffing__Q2_")).orderBy("PROVNUM").collect()
+    loaded = ingest.read_bronze(bronze, "Daily_Staffing__Q2_").orderBy("PROVNUM").collect()
     assert [r["PROVNUM"] for r in loaded] == ["015009", "14E169", "15009"]
     assert loaded[0]["STATE"] == " AL " and loaded[0]["Note"] == 'say "hi", ok'
     assert loaded[1]["Note"] is None and loaded[2]["Note"] is None
     assert loaded[0]["source_file_name"] == "Daily Staffing (Q2).CSV" and loaded[0]["ingestion_date"] == "2024-10-15"
-    assert not os.path.exists(os.path.join(bronze, "header_only"))
+    assert not bronze.exists("healthcare_bronze", "header_only")
 
 
 def test_ingest_rejects_collisions_and_empty_folders(spark, scratch):
     landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
     _write_csv(landing, "a b.csv", "x\n1\n")
     _write_csv(landing, "a_b.csv", "x\n2\n")
-    bronze = tempfile.mkdtemp(prefix="bronze-", dir=scratch)
+    bronze = store_in(spark, scratch)
     with pytest.raises(ingest.IngestError):
         ingest.ingest_folder_to_bronze(spark, landing, bronze, RUN)
-    assert os.listdir(bronze) == []
+    assert os.listdir(bronze.root) == []
     empty = tempfile.mkdtemp(prefix="landing-", dir=scratch)
     _write_csv(empty, "notes.txt", "x\n")
     with pytest.raises(ingest.IngestError):

@@ -43,14 +43,16 @@ def _assigned(rows: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
     return found.withColumn("shard", F.coalesce("__one", "__many")).drop("__single", "__one", "__bundle", "__many")
 
 
-_TEXT = F.coalesce("text", F.lit(""))
-_SIZE = (F.octet_length(_TEXT) + 1).cast("bigint")
+def _measured(docs: DataFrame, *columns: str) -> DataFrame:
+    """Narrow rows: ``columns``, the ``size`` and checksum of each text and a key that equal texts share."""
+    text = F.coalesce("text", F.lit(""))
+    return stored(docs.select(*columns, (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.md5(text).alias("text_key")))
 
 
 def with_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """All columns of ``docs`` and ``shard``, from 0 on; dealt as in ``sharded``."""
-    sizes = stored(docs.select(F.md5(_TEXT).alias("text_key"), _SIZE.alias("size")))
-    return _assigned(docs.drop("shard").withColumn("text_key", F.md5(_TEXT)), sizes, shards).drop("text_key")
+    keyed = docs.drop("shard").withColumn("text_key", F.md5(F.coalesce("text", F.lit(""))))
+    return _assigned(keyed, _measured(docs), shards).drop("text_key")
 
 
 def sharded(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -60,6 +62,6 @@ def sharded(docs: DataFrame, shards: int = 16) -> DataFrame:
     ``shard`` from 0 on and ``slot``, the place within the shard, without gaps. A null text counts as empty. Rows with
     equal texts share a shard even if they outweigh all others.
     """
-    rows = stored(docs.select("doc_id", _SIZE.alias("size"), F.crc32(_TEXT).alias("text_crc32"), F.md5(_TEXT).alias("text_key")))
+    rows = _measured(docs, "doc_id")
     placed = running_total(_assigned(rows, rows, shards).withColumn("one", F.lit(1)), "shard", "one", ["doc_id", "text_crc32"], "slot")
     return placed.select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("bigint").alias("slot"))

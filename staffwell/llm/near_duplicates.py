@@ -1,12 +1,13 @@
 """Groups of nearly equal documents by b-bit MinHash.
 
-Of each document's shingles, runs of words, 160 hashes each keep the smallest value. Documents that agree in all values
-of one of 32 bands are candidates. Two low bits of every value, packed into five numbers, estimate how similar a pair
-is: bits that agree by chance are taken off. What may be similar enough is then confirmed on the full sets of shingles.
-
-Documents with equal sets are one from the start. In each band, everyone is compared with the smallest doc_id there.
-Only members that this leaves in different groups are compared with each other, so large groups of copies take no
-quadratic time, and no link between groups is lost.
+Of each document's shingles, runs of words, 512 hashes each keep the smallest value. Documents that agree in all values
+of one of 32 bands, 5 hashes each, are candidates. Two low bits of every value, packed into 16 numbers, estimate how
+similar a pair is: bits that agree by chance are taken off. What may be similar enough is then confirmed on the full sets
+of shingles.
+
+Documents with equal sets are one from the start. In each band, everyone is compared with a few centres, which are the
+same ones in all bands of a group of copies. Only members that this leaves in different groups are compared with each
+other, so large groups of copies take no quadratic time, and no link between groups is lost.
 """
 
 from typing import Iterator
@@ -20,9 +21,11 @@ from staffwell.llm.storage import stored
 from staffwell.llm.words import Words, hashed_words, mix, pieces, utf8, word_runs
 
 BANDS, ROWS = 32, 5
-HASHES = BANDS * ROWS
-#: How far an estimate may be under the true similarity: about six standard deviations.
-MARGIN = 0.25
+HASHES = 512
+#: How far an estimate may be under the true similarity: about five standard deviations.
+MARGIN = 0.11
+#: The member whose doc_id is the closest to one of these, as the smallest number after an exclusive or, is a centre.
+CENTRES = (0, 0x2A5D39C16B7E94F3, 0x55A2C63E94816B0C, 0x7C9B5A3366E1D2A5)
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(1, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(1, 1 << 32, HASHES, dtype=np.uint32)
@@ -66,7 +69,7 @@ def _profiles(size: int):
                 least = np.array([signature(x) for x in sets]).reshape(-1, HASHES)
                 bands = np.zeros((len(sets), BANDS), np.uint64)
                 for k in range(ROWS):
-                    bands = mix(bands + least[:, k::ROWS] + _U(1))
+                    bands = mix(bands + least[:, k : BANDS * ROWS : ROWS] + _U(1))
                 low = (least * np.uint32(0x9E3779B1)) >> np.uint32(30)
                 bits = np.packbits(np.stack([low >> 1, low & 1], axis=2).astype(np.uint8).reshape(len(sets), -1), axis=1).view(np.int64)
                 content = [int(np.bitwise_xor.reduce(mix(x))).to_bytes(8, "little") + int(np.add.reduce(mix(x ^ _U(5)))).to_bytes(8, "little") if len(x) else None for x in sets]
@@ -143,17 +146,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     heads = stored(profiles.join(classes, (F.col("content") == F.col("same")) & (F.col("doc_id") == F.col("first"))).select("doc_id", "bands", "bits").dropDuplicates(["doc_id", "bits"]))
     bits = heads.select("doc_id", "bits")
     members = heads.select("doc_id", F.posexplode("bands").alias("band", "value"))
-    centres = members.groupBy(F.col("band").alias("b1"), F.col("value").alias("v1")).agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
+    centres = members.groupBy(F.col("band").alias("b1"), F.col("value").alias("v1")).agg(F.count("*").alias("n"), *[F.min(F.col("doc_id").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)).alias(f"centre{k}") for k, x in enumerate(CENTRES)])
+    centres = centres.where("n > 1").select("b1", "v1", F.array(*[f"centre{k}" for k in range(len(CENTRES))]).alias("centres"))
     gathered = stored(members.join(centres, (F.col("band") == F.col("b1")) & (F.col("value") == F.col("v1"))).drop("b1", "v1"))
     likely = estimate("bits_a", "bits_b") >= percent / 100 - MARGIN
     side = lambda name: bits.select(F.col("doc_id").alias(name), F.col("bits").alias(f"bits_{name}"))
 
-    near = gathered.select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct()
+    near = gathered.select(F.explode("centres").alias("centre"), "doc_id").where("centre != doc_id")
+    near = near.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct()
     near = stored(near.join(side("b"), "b").join(side("a"), "a").where(likely).select("a", "b").distinct())
     links = _confirmed(near, docs, size, percent)
     groups = components(links)
 
     root = lambda of, name: groups.select(F.col("node").alias(f"{name}_node"), F.col("root").alias(f"{name}_root"))
+    gathered = gathered.withColumn("centre", F.col("centres")[0])
     placed = gathered.join(root("doc_id", "own"), F.col("doc_id") == F.col("own_node"), "left").join(root("centre", "main"), F.col("centre") == F.col("main_node"), "left")
     placed = stored(placed.select("band", "value", "doc_id", F.coalesce("own_root", "doc_id").alias("own"), F.coalesce("main_root", "centre").alias("main")))
     apart = placed.where("own != main").select("band", "value", F.col("doc_id").alias("a"), F.col("own").alias("group_a"))

@@ -34,6 +34,11 @@ def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
 
+def small_parts(match: Column) -> Column:
+    """Whether no number between the dots is over 255."""
+    return F.forall(F.split(match, r"\."), lambda part: F.coalesce(part.try_cast("decimal(38, 0)") <= 255, F.lit(False)))
+
+
 def luhn(match: Column) -> Column:
     """Whether the digits in ``match`` pass the check of payment cards."""
     digits = F.reverse(_digits(match))
@@ -53,7 +58,7 @@ _AT = r"(?:\G|(?<![A-Za-z0-9._%+-]))"
 _NUMBER = r"(?:\G|(?<![0-9]))"
 KINDS = (
     Kind("email", _AT + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", lambda m: F.lit(True), r"mail|contact|write to|reach", 0.9, True),
-    Kind("ip", _NUMBER + r"[0-9]++(?:\.[0-9]++){3}", ".", lambda m: F.forall(F.split(m, r"\."), lambda part: F.length(F.ltrim(part, F.lit("0"))) <= 3) & F.forall(F.split(m, r"\."), lambda part: F.coalesce(F.substring(F.ltrim(part, F.lit("0")), 1, 4).cast("int"), F.lit(0)) <= 255), r"\bip\b|address|server|host|log", 0.6, True),
+    Kind("ip", _NUMBER + r"[0-9]++(?:\.[0-9]++){3}", ".", small_parts, r"\bip\b|address|server|host|log", 0.6, True),
     Kind("card", r"[0-9](?:[\x20-]?+[0-9])++", "", lambda m: F.length(_digits(m)).between(16, 19) & luhn(m), r"card|visa|master|credit|payment", 0.7, True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda m: F.length(_digits(m)).between(8, 15), r"phone|call|tel|mobile|fax", 0.7, True),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", mod_97, r"iban|account|bank|konto|compte|cuenta", 0.7, False),

@@ -196,7 +196,7 @@ def _read(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def _groups(found: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct phrase its first and last occurrence and its bucket."""
-    ends = np.append(found.groups[1:], len(found.order)) - 1
+    ends = np.append(found.groups, len(found.order))[1:] - 1
     first = found.order[found.groups]
     return first, found.order[ends], found.buckets[first]
 

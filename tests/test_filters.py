@@ -4,7 +4,7 @@ reference SQL, including a name that must match exactly and an empty slice."""
 from __future__ import annotations
 
 import pytest
-from conftest import duck_for, feeds_dir, same_as_sql
+from comparison import duck_for, feeds_dir, same_as_sql
 from pyspark.sql import functions as F
 
 from staffwell import queries as q

@@ -8,7 +8,7 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
-from conftest import duck_for, feeds_dir, rows_equal, spark_rows
+from comparison import duck_for, feeds_dir, rows_equal, spark_rows
 from pyspark.sql import functions as F
 
 from staffwell import queries

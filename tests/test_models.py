@@ -5,7 +5,7 @@ and the histogram-based ranking on a hot group."""
 from __future__ import annotations
 
 import numpy as np
-from conftest import feeds_dir
+from comparison import feeds_dir
 from pyspark.sql import functions as F
 
 from staffwell import queries as q

@@ -7,7 +7,7 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
-from conftest import feeds_dir
+from comparison import feeds_dir
 from pyspark.sql import functions as F
 
 from staffwell import queries as q

@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 import re
 
-from conftest import feeds_dir
+from comparison import feeds_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -28,13 +28,19 @@ MICROS = 1_000_000
 
 
 def exact(value: Column | str) -> Column:
-    """A double measure as an exact decimal (NULL if it does not fit)."""
-    return _col(value).try_cast(EXACT)
+    """A double measure as an exact decimal; an error if it does not fit."""
+    return _or_error(_col(value), _col(value).try_cast(EXACT))
+
+
+def _or_error(value: Column, converted: Column) -> Column:
+    """`converted`, but no value may turn into NULL and so drop out of a sum."""
+    too_large = F.raise_error(F.concat(F.lit("measure too large for an exact sum: "), value.cast("string")))
+    return F.when(value.isNull() | converted.isNotNull(), converted).otherwise(too_large)
 
 
 def micros(value: Column | str) -> Column:
-    """A double measure as a whole number of millionths (rounded half up)."""
-    return F.round(_col(value) * F.lit(float(MICROS))).try_cast("long")
+    """A double measure in whole millionths (rounded half up); an error if it does not fit."""
+    return _or_error(_col(value), F.round(_col(value) * F.lit(float(MICROS))).try_cast("long"))
 
 
 def micros_half_up(total: Column, places: int = 2) -> Column:

@@ -35,12 +35,13 @@ def text_sql(name: str) -> str:
 
 
 def is_number_sql(name: str) -> str:
-    return f"coalesce(trim({text_sql(name)}) RLIKE r'{DECIMAL_LITERAL}', false)"
+    return f"({number_sql(name)}) IS NOT NULL"
 
 
 def number_sql(name: str) -> str:
     t = f"trim({text_sql(name)})"
-    return f"CASE WHEN {t} RLIKE r'{DECIMAL_LITERAL}' THEN try_cast({t} AS DOUBLE) END"
+    finite = f"abs(try_cast({t} AS DOUBLE)) < double('Infinity')"
+    return f"CASE WHEN {t} RLIKE r'{DECIMAL_LITERAL}' AND {finite} THEN try_cast({t} AS DOUBLE) END"
 
 
 def compact_date_sql(name: str) -> str:

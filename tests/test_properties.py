@@ -6,12 +6,14 @@ from __future__ import annotations
 import math
 import re
 
+import pytest
 from comparison import feeds_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staffwell import queries as q
+from staffwell.functions.measures import exact, micros
 from staffwell.functions.parsing import number_or_null
 
 LITERAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -37,7 +39,15 @@ def test_number_rule_matches_plain_python(spark, values):
     got = dict(df.select("i", number_or_null("v").alias("n")).collect())
     for i, v in enumerate(values):
         expected = python_number(v)
-        assert got[i] == expected or (expected is None and got[i] is not None and math.isinf(got[i])), (v, got[i], expected)
+        assert got[i] == expected, (v, got[i], expected)
+
+
+def test_measures_too_large_for_exact_sums_are_errors(spark):
+    df = spark.createDataFrame([(1e13,), (5.0,)], "hours double")
+    for rule in (exact, micros):
+        assert df.filter("hours = 5").select(rule("hours").cast("double") > 0).first()[0]
+        with pytest.raises(Exception, match="too large"):
+            df.agg(F.sum(rule("hours"))).collect()
 
 
 def test_silver_keys_are_unique(spark):

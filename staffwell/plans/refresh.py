@@ -9,24 +9,25 @@ after every silver table was written and registered.
 Every replaced table is written to a fresh version folder before the catalog
 switches to it, so a refresh stopped at any point leaves each table either at
 its previous or at its new contents, and a rerun converges to the same
-result as one clean run. The quarantine is append-only by design: each run
-that reaches it adds its rejected rows once.
+result as one clean run. The quarantine keeps what earlier runs rejected: each
+run, or batch of a stream, adds partitions of its own under its `run_id`.
 
 Each job returns a report with one row per written table and partition.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from staffwell import schema as S
 from staffwell.operators import gold, quality, silver
-from staffwell.plans.storage import GOLD_DB, SILVER_DB, TableStore
+from staffwell.plans.storage import GOLD, SILVER, TableStore
 
 REPORT_SCHEMA = StructType(
     [
@@ -35,10 +36,9 @@ REPORT_SCHEMA = StructType(
         StructField("row_count", LongType()),
     ]
 )
-REASONS = (S.MISSING_PROVIDER_NUM, S.INVALID_WORK_DATE, S.INVALID_CENSUS_VALUE)
 
 # Partition layout of each table.
-QUARANTINE_PARTITIONS = ("quarantine_reason",)
+QUARANTINE_PARTITIONS = ("quarantine_reason", "run_id")
 SILVER_STAFFING_PARTITIONS = ("State",)
 GOLD_FACT_PARTITIONS = ("State", "Year_Month")
 
@@ -60,16 +60,16 @@ def quarantine_rows(validated: DataFrame, run_time: datetime) -> DataFrame:
     return rejected.withColumn("quarantined_at", F.lit(_utc(run_time)))
 
 
-def write_quarantine(store: TableStore, validated: DataFrame, run_time: datetime) -> dict[str, int]:
-    """Append this run's rejected rows; return the rows written per reason.
+def write_quarantine(store: TableStore, validated: DataFrame, run_time: datetime, run_id: str | None = None) -> dict[str, int]:
+    """Add this run's rejected rows; return the rows written per reason.
 
-    The counts are observed during the write itself, not by a second pass.
+    Writing again under the same `run_id` replaces what it wrote before.
     """
-    seen = Observation("quarantine")
-    counts = [F.count(F.when(F.col(quality.REASON) == r, F.lit(1))).alias(r) for r in REASONS]
-    rows = quarantine_rows(validated, run_time).observe(seen, *counts)
-    store.append(rows, SILVER_DB, S.QUARANTINE_TABLE, QUARANTINE_PARTITIONS)
-    return {r: int(n) for r, n in seen.get.items()}
+    run_id = run_id or uuid.uuid4().hex
+    rows = quarantine_rows(validated, run_time or datetime.now(timezone.utc)).withColumn("run_id", F.lit(run_id))
+    store.add_partitions(rows, SILVER, S.QUARANTINE_TABLE, QUARANTINE_PARTITIONS)
+    written = store.read(SILVER, S.QUARANTINE_TABLE).where(F.col("run_id") == run_id)
+    return dict(written.groupBy(quality.REASON).count().collect())
 
 
 def _report_rows(spark: SparkSession, table: str, counts: dict[str, int]) -> DataFrame:
@@ -91,32 +91,32 @@ def refresh_bronze_to_silver(
     on_step(S.QUARANTINE_TABLE)
 
     valid, _ = quality.split_valid(validated)
-    store.replace(silver.dedupe_staffing(silver.type_staffing(valid)), SILVER_DB, S.SILVER_STAFFING_TABLE, SILVER_STAFFING_PARTITIONS)
+    store.replace(silver.dedupe_staffing(silver.type_staffing(valid)), SILVER, S.SILVER_STAFFING_TABLE, SILVER_STAFFING_PARTITIONS)
     on_step(S.SILVER_STAFFING_TABLE)
-    store.replace(silver.silver_providers(providers), SILVER_DB, S.SILVER_PROVIDER_TABLE)
+    store.replace(silver.silver_providers(providers), SILVER, S.SILVER_PROVIDER_TABLE)
     on_step(S.SILVER_PROVIDER_TABLE)
-    store.replace(silver.silver_citations(citations), SILVER_DB, S.SILVER_CITATIONS_TABLE)
+    store.replace(silver.silver_citations(citations), SILVER, S.SILVER_CITATIONS_TABLE)
     on_step(S.SILVER_CITATIONS_TABLE)
 
     return (
         _report_rows(spark, S.QUARANTINE_TABLE, rejected)
-        .unionByName(store.partition_counts(SILVER_DB, S.SILVER_STAFFING_TABLE, "State"))
-        .unionByName(store.partition_counts(SILVER_DB, S.SILVER_PROVIDER_TABLE, None))
-        .unionByName(store.partition_counts(SILVER_DB, S.SILVER_CITATIONS_TABLE, None))
+        .unionByName(store.partition_counts(SILVER, S.SILVER_STAFFING_TABLE, "State"))
+        .unionByName(store.partition_counts(SILVER, S.SILVER_PROVIDER_TABLE, None))
+        .unionByName(store.partition_counts(SILVER, S.SILVER_CITATIONS_TABLE, None))
     )
 
 
 def refresh_silver_to_gold(store: TableStore, on_step: Step = _noop) -> DataFrame:
     """Roll silver staffing into the gold fact and publish the provider dimension."""
-    store.ensure_database(GOLD_DB)
-    fact = gold.monthly_fact(store.read(SILVER_DB, S.SILVER_STAFFING_TABLE))
-    store.replace(fact, GOLD_DB, S.GOLD_FACT_TABLE, GOLD_FACT_PARTITIONS)
+    store.ensure_database(GOLD)
+    fact = gold.monthly_fact(store.read(SILVER, S.SILVER_STAFFING_TABLE))
+    store.replace(fact, GOLD, S.GOLD_FACT_TABLE, GOLD_FACT_PARTITIONS)
     on_step(S.GOLD_FACT_TABLE)
-    dim = gold.provider_dimension(store.read(SILVER_DB, S.SILVER_PROVIDER_TABLE))
-    store.replace(dim, GOLD_DB, S.GOLD_PROVIDER_TABLE)
+    dim = gold.provider_dimension(store.read(SILVER, S.SILVER_PROVIDER_TABLE))
+    store.replace(dim, GOLD, S.GOLD_PROVIDER_TABLE)
     on_step(S.GOLD_PROVIDER_TABLE)
-    return store.partition_counts(GOLD_DB, S.GOLD_FACT_TABLE, "State").unionByName(
-        store.partition_counts(GOLD_DB, S.GOLD_PROVIDER_TABLE, None)
+    return store.partition_counts(GOLD, S.GOLD_FACT_TABLE, "State").unionByName(
+        store.partition_counts(GOLD, S.GOLD_PROVIDER_TABLE, None)
     )
 
 
@@ -139,32 +139,32 @@ def refresh_end_to_end(
 # lists partition columns last).
 def read_quarantine(store: TableStore) -> DataFrame:
     cols = [*S.STAFFING_COLUMNS, "quarantine_reason", "quarantined_at"]
-    return store.read(SILVER_DB, S.QUARANTINE_TABLE, cols)
+    return store.read(SILVER, S.QUARANTINE_TABLE, cols)
 
 
 def read_silver_staffing(store: TableStore) -> DataFrame:
-    df = store.read(SILVER_DB, S.SILVER_STAFFING_TABLE)
+    df = store.read(SILVER, S.SILVER_STAFFING_TABLE)
     order = [("State" if c == "STATE" else c) for c in S.STAFFING_COLUMNS] + list(silver.DERIVED_STAFFING)
     return df.select(*order)
 
 
 def read_gold_fact(store: TableStore) -> DataFrame:
-    return store.read(GOLD_DB, S.GOLD_FACT_TABLE, list(S.FACT_COLUMNS))
+    return store.read(GOLD, S.GOLD_FACT_TABLE, list(S.FACT_COLUMNS))
 
 
 def read_gold_provider(store: TableStore) -> DataFrame:
-    return store.read(GOLD_DB, S.GOLD_PROVIDER_TABLE, list(S.PROVIDER_COLUMNS))
+    return store.read(GOLD, S.GOLD_PROVIDER_TABLE, list(S.PROVIDER_COLUMNS))
 
 
 def catalog_table_counts(store: TableStore) -> DataFrame:
     """Rows per partition of every warehouse table, each read by name."""
     layout = [
-        (SILVER_DB, S.QUARANTINE_TABLE, "quarantine_reason"),
-        (SILVER_DB, S.SILVER_STAFFING_TABLE, "State"),
-        (SILVER_DB, S.SILVER_PROVIDER_TABLE, None),
-        (SILVER_DB, S.SILVER_CITATIONS_TABLE, None),
-        (GOLD_DB, S.GOLD_FACT_TABLE, "State"),
-        (GOLD_DB, S.GOLD_PROVIDER_TABLE, None),
+        (SILVER, S.QUARANTINE_TABLE, "quarantine_reason"),
+        (SILVER, S.SILVER_STAFFING_TABLE, "State"),
+        (SILVER, S.SILVER_PROVIDER_TABLE, None),
+        (SILVER, S.SILVER_CITATIONS_TABLE, None),
+        (GOLD, S.GOLD_FACT_TABLE, "State"),
+        (GOLD, S.GOLD_PROVIDER_TABLE, None),
     ]
     out = None
     for db, name, part in layout:

@@ -1,17 +1,20 @@
 """Table storage for the warehouse layers: Parquet files registered in the
 Spark catalog.
 
-* **Replace** writes a table's new contents to a fresh version folder and only
-  then points the catalog table at it. A job stopped mid-write leaves the
-  previous version in place and readable; nothing partial is ever visible.
-* **Append** adds files to a fixed location (the quarantine) and refreshes the
-  table's partitions.
+* A table's name is a view over its current version. **Replace** writes the new
+  contents to a fresh folder, registers them in full, and then points the view
+  at them in one catalog operation. A job stopped at any point leaves the
+  previous version in place and readable, and a DataFrame read earlier keeps
+  the version it was read from.
 * **Upsert partitions** writes the partitions a change touches to a fresh
   folder and re-points only those partitions in the catalog; untouched
   partitions keep their files.
+* **Add partitions** is an upsert that creates the table on first use.
 
-Nothing is ever deleted: replaced versions and re-pointed partitions keep
-their old files, which a retention job of the operator's choosing can remove.
+Every store has databases of its own, so two warehouses in one catalog never
+see each other's tables. Nothing is ever deleted: replaced versions and
+re-pointed partitions keep their old files, which a retention job of the
+operator's choosing can remove.
 
 Tables are external Parquet tables with an explicit schema, so partition
 values read back as text exactly as written (`01` stays `01`), and an empty
@@ -23,6 +26,7 @@ tasks.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -32,9 +36,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BRONZE_DB = "healthcare_bronze"
-SILVER_DB = "healthcare_silver"
-GOLD_DB = "healthcare_gold"
+# Layers; each is a database of its own per store.
+BRONZE = "bronze"
+SILVER = "silver"
+GOLD = "gold"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -85,39 +90,67 @@ def _spec(columns: Sequence[str], values: Sequence[object]) -> str:
     return ", ".join(parts)
 
 
+class MissingTable(RuntimeError):
+    """A table was written to the store before, but the catalog does not know it."""
+
+
 @dataclass
 class TableStore:
-    """Warehouse tables under one root folder, registered in the catalog."""
+    """Warehouse tables under one root folder, registered in the catalog.
+
+    The databases are `<name>_bronze`, `<name>_silver` and `<name>_gold`. Without
+    a `name`, one is derived from the root folder.
+    """
 
     spark: SparkSession
     root: str
+    name: str = ""
     version: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
-    def ensure_database(self, database: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    def __post_init__(self) -> None:
+        self.root = self.root.rstrip("/")
+        if not self.name:
+            self.name = "staffwell_" + hashlib.sha256(_bare(self.root).encode()).hexdigest()[:12]
 
-    def qualified(self, database: str, name: str) -> str:
-        return f"`{database}`.`{name}`"
+    def ensure_database(self, layer: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}_{layer}`")
 
-    def exists(self, database: str, name: str) -> bool:
-        """True when the catalog table exists and its files lie under this store's root."""
-        if not self.spark.catalog.tableExists(f"{database}.{name}"):
-            return False
-        return _bare(self.location(database, name)).startswith(_bare(self.root) + "/")
+    def qualified(self, layer: str, table: str) -> str:
+        return f"`{self.name}_{layer}`.`{table}`"
 
-    def location(self, database: str, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(database, name)}")
-        return rows.filter(F.col("col_name") == "Location").first()["data_type"]
+    def _mark(self, table: str):
+        """The file system and path of the folder that says the table was once registered."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/_registered")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def register(self, database: str, name: str, schema: StructType, path: str, partition_by: Sequence[str] = ()) -> None:
-        """Point the catalog table at `path` (external Parquet) and load its partitions."""
-        self.ensure_database(database)
-        table = self.qualified(database, name)
+    def exists(self, layer: str, table: str) -> bool:
+        """True when the catalog has the table.
+
+        Raises `MissingTable` when it has not although the store holds the table's
+        data, as after a restart with a catalog that is not persistent: going on as
+        if this were the first run would replace that data.
+        """
+        if self.spark.catalog.tableExists(self.qualified(layer, table)):
+            return True
+        files, path = self._mark(table)
+        if files.exists(path):
+            raise MissingTable(f"{self.root}/{table} holds data, but the catalog has no table {self.qualified(layer, table)}")
+        return False
+
+    def _create(self, layer: str, table: str, schema: StructType, path: str, partition_by: Sequence[str]) -> None:
+        """Register `path` as a new external Parquet table with all its partitions."""
+        self.ensure_database(layer)
         parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet{parts} LOCATION {_sql_text(path)}")
+        name = self.qualified(layer, table)
+        self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet{parts} LOCATION {_sql_text(path)}")
         if partition_by:
-            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+    def _current(self, layer: str, table: str) -> str:
+        """The table that holds the current version."""
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, table)} ('version_table')").first()["value"]
+        return self.qualified(layer, found)
 
     def _writer(self, df: DataFrame, partition_by: Sequence[str]):
         if partition_by:
@@ -125,64 +158,72 @@ class TableStore:
             return df.write.partitionBy(*partition_by).option("compression", "snappy")
         return df.write.option("compression", "snappy")
 
-    def _fresh(self, name: str, kind: str) -> str:
-        return f"{self.root}/{name}/{kind}-{self.version}-{uuid.uuid4().hex[:8]}"
+    def _fresh(self, table: str, kind: str) -> str:
+        return f"{self.root}/{table}/{kind}-{self.version}-{uuid.uuid4().hex[:8]}"
 
-    def replace(self, df: DataFrame, database: str, name: str, partition_by: Sequence[str] = ()) -> str:
-        """Write `df` as the table's new version, then switch the catalog to it."""
-        path = self._fresh(name, "v")
+    def replace(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> None:
+        """Write `df` as the table's new version, then switch to it in one catalog operation."""
+        path = self._fresh(table, "v")
         self._writer(df, partition_by).mode("errorifexists").parquet(path)
-        self.register(database, name, df.schema, path, partition_by)
-        return path
+        version = f"{table}_v_{uuid.uuid4().hex[:12]}"
+        self._create(layer, version, df.schema, path, partition_by)
+        self._switch(layer, table, version)
+        files, mark = self._mark(table)
+        files.mkdirs(mark)
+
+    def _switch(self, layer: str, table: str, version: str) -> None:
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(layer, table)} TBLPROPERTIES ('version_table' = '{version}') "
+            f"AS SELECT * FROM {self.qualified(layer, version)}"
+        )
 
-    def append(self, df: DataFrame, database: str, name: str, partition_by: Sequence[str] = ()) -> str:
-        """Append `df` to the table's fixed location and refresh its partitions."""
-        path = f"{self.root}/{name}"
-        self._writer(df, partition_by).mode("append").parquet(path)
-        self.register(database, name, df.schema, path, partition_by)
-        return path
+    def add_partitions(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str]) -> None:
+        """Add the partitions of `df`; those that are there already are replaced, so a repeated run adds nothing."""
+        if self.exists(layer, table):
+            self.upsert_partitions(df, layer, table, partition_by)
+        else:
+            self.replace(df, layer, table, partition_by)
 
     def upsert_partitions(
         self,
         df: DataFrame,
-        database: str,
-        name: str,
+        layer: str,
+        table: str,
         partition_by: Sequence[str],
         emptied: Sequence[Sequence[object]] = (),
-    ) -> str:
+    ) -> None:
         """Replace exactly the partitions present in `df`; drop the `emptied` ones.
 
         The new partitions are written to a fresh folder, then each is added to
         (or re-pointed in) the catalog table; other partitions keep their files.
         The partition values of `df` are a bounded set of touched partitions.
         """
-        path = self._fresh(name, "p")
+        path = self._fresh(table, "p")
         self._writer(df, partition_by).mode("errorifexists").parquet(path)
-        staged = f"_staged_{name}_{uuid.uuid4().hex[:8]}"
-        self.register(database, staged, df.schema, path, partition_by)
-        table = self.qualified(database, name)
-        for row in df.select(*partition_by).distinct().collect():
+        staged = f"{table}_p_{uuid.uuid4().hex[:12]}"
+        self._create(layer, staged, df.schema, path, partition_by)
+        staged, current = self.qualified(layer, staged), self._current(layer, table)
+        for row in self.spark.table(staged).select(*partition_by).distinct().collect():
             spec = _spec(partition_by, list(row))
-            where = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(database, staged)} PARTITION ({spec})")
-            location = where.filter(F.col("col_name") == "Location").first()["data_type"]
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {_sql_text(location)}")
-            self.spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {_sql_text(location)}")
+            where = self.spark.sql(f"DESCRIBE TABLE EXTENDED {staged} PARTITION ({spec})")
+            location = _sql_text(where.filter(F.col("col_name") == "Location").first()["data_type"])
+            self.spark.sql(f"ALTER TABLE {current} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {current} PARTITION ({spec}) SET LOCATION {location}")
         for values in emptied:
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec(partition_by, list(values))})")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(database, staged)}")
-        self.spark.sql(f"REFRESH TABLE {table}")
-        return path
+            self.spark.sql(f"ALTER TABLE {current} DROP IF EXISTS PARTITION ({_spec(partition_by, list(values))})")
+        self.spark.sql(f"DROP TABLE {staged}")
+        self.spark.sql(f"REFRESH TABLE {current}")
 
-    def read(self, database: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        df = self.spark.table(f"{database}.{name}")
+    def read(self, layer: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        df = self.spark.table(self.qualified(layer, table))
         return df.select(*columns) if columns else df
 
-    def partition_counts(self, database: str, name: str, partition_column: str | None) -> DataFrame:
+    def partition_counts(self, layer: str, table: str, partition_column: str | None) -> DataFrame:
         """Rows per partition value (`partition_value` NULL for unpartitioned tables)."""
-        df = self.read(database, name)
+        df = self.read(layer, table)
         value = F.col(partition_column).cast("string") if partition_column else F.lit(None).cast("string")
         return (
             df.groupBy(value.alias("partition_value"))
             .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("table_name"), "partition_value", "row_count")
+            .select(F.lit(table).alias("table_name"), "partition_value", "row_count")
         )

@@ -53,6 +53,11 @@ def round_half_up(value: Column | str, places: int = 2) -> Column:
     return F.round(_col(value), places).cast("double")
 
 
+def mean_of_hundredths(value: Column | str) -> Column:
+    """The mean of measures with two places. Equal means are equal doubles, in whatever order rows are added."""
+    return (F.sum(exact(value)) * 100).cast("double") / (F.count(_col(value)) * 100)
+
+
 def ratio_half_up(num: Column, den: Column, places: int = 2, scale: int = 1) -> Column:
     """`scale * num / den` rounded half up to `places`, exactly; 0.0 unless den > 0.
 

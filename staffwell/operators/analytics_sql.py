@@ -13,6 +13,7 @@ from staffwell.operators.silver_sql import (
     is_num,
     iso_date,
     padded,
+    scrub,
 )
 from staffwell.operators.staffing_sql import FACILITY_STAFFING_PROFILE_SQL
 
@@ -175,3 +176,9 @@ FEED_PROFILE_SQL = feed_profile_sql(
         "health_citations": list(S.CITATION_FEED_COLUMNS),
     }
 )
+
+CITATION_SURVEY_TYPES_SQL = f"""
+SELECT {scrub('State')} AS State, {scrub('Survey_Type')} AS Survey_Type, count(*) AS citations,
+  count(DISTINCT {padded(scrub('CMS_Certification_Number_CCN'), 6)}) AS facilities
+FROM health_citations WHERE {padded(scrub('CMS_Certification_Number_CCN'), 6)} IS NOT NULL GROUP BY 1, 2
+"""

@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffwell import schema as S
+from staffwell.functions.parsing import padded_key
+from staffwell.operators.silver import scrub_strings
+
 
 def _yes(flag: str) -> Column:
     return F.upper(F.col(flag)) == F.lit("Y")
@@ -33,6 +37,16 @@ def citation_severity_by_state(citations: DataFrame, dim: DataFrame) -> DataFram
     )
 
 
+def citation_survey_types(raw: DataFrame) -> DataFrame:
+    """Citations and cited facilities per state and survey type, both as the citation feed names them."""
+    rows = scrub_strings(raw.select(S.CITATION_KEY, "State", "Survey_Type")).withColumn("CCN", padded_key(S.CITATION_KEY))
+    return (
+        rows.where(F.col("CCN").isNotNull())
+        .groupBy("State", "Survey_Type")
+        .agg(F.count(F.lit(1)).alias("citations"), F.count_distinct("CCN").alias("facilities"))
+    )
+
+
 def tag_counts(citations: DataFrame) -> DataFrame:
     return (
         citations.filter(F.col("Deficiency_Tag_Number").isNotNull())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwell import schema as S
-from staffwell.functions.measures import exact, ratio_half_up, round_half_up
+from staffwell.functions.measures import exact, mean_of_hundredths, ratio_half_up, round_half_up
 
 DETAIL_COLUMNS = (
     "CCN",
@@ -112,7 +112,7 @@ def facility_contractor_means(fact, dim, state=None, provider_name=None) -> Data
     return (
         d.filter(keep)
         .groupBy(*FACILITY_GROUP)
-        .agg(F.avg("Contractor_Hour_Pct").alias("Contractor_Hour_Pct"), F.avg("Monthly_HPRD").alias("Monthly_HPRD"))
+        .agg(*[mean_of_hundredths(c).alias(c) for c in ("Contractor_Hour_Pct", "Monthly_HPRD")])
     )
 
 

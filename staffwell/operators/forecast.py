@@ -26,20 +26,21 @@ def _month_number(col: str = "Year_Month"):
 def next_month_hprd(fact: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
     """Forecast Monthly_HPRD for the month after each facility's latest month.
 
-    One row per CCN and State: the latest month, the forecast month, how many
+    One row per CCN, which `fact` holds once per month. Months without residents have no
+    HPRD and are left out. Returns the latest month, the forecast month, how many
     months were used (up to `months`), the fitted monthly slope (0 with a
     single month) and the forecast, floored at 0.
     """
-    keys = ["CCN", "State"]
-    recent = Window.partitionBy(*keys).orderBy(F.col("Year_Month").desc())
+    recent = Window.partitionBy("CCN").orderBy(F.col("Year_Month").desc())
     rows = (
-        fact.select(*keys, "Year_Month", "Monthly_HPRD")
+        fact.where((F.col("Avg_Daily_Census") > 0) | (F.col("Monthly_HPRD") > 0))
+        .select("CCN", "Year_Month", "Monthly_HPRD")
         .withColumn("_k", F.row_number().over(recent))
         .filter(F.col("_k") <= months)
         .withColumn("x", _month_number().cast("double"))
         .withColumn("y", F.col("Monthly_HPRD"))
     )
-    g = rows.groupBy(*keys).agg(
+    g = rows.groupBy("CCN").agg(
         F.count(F.lit(1)).alias("months_used"),
         F.max("Year_Month").alias("last_month"),
         F.max("x").alias("x_last"),
@@ -56,7 +57,7 @@ def next_month_hprd(fact: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
     forecast = F.greatest(F.lit(0.0), F.col("my") + slope * (x_next - F.col("mx")))
     next_month = F.date_format(F.add_months(F.to_date(F.concat(F.col("last_month"), F.lit("-01"))), 1), "yyyy-MM")
     return g.select(
-        *keys,
+        "CCN",
         "last_month",
         next_month.alias("forecast_month"),
         "months_used",

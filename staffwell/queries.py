@@ -10,6 +10,7 @@ Jobs that write tables live in `staffwell.plans`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffwell.operators import citations as cit
 from staffwell.operators import dashboard as dash
@@ -23,6 +24,7 @@ from staffwell.sources.feeds import CITATIONS, PROVIDERS, STAFFING, Feeds
 # Defaults for the parameterised questions.
 LOW_HPRD_THRESHOLD = 3.0
 KEYWORD = "hand hygiene"
+PICKED_STATE = "TX"
 
 
 def silver_staffing_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +136,11 @@ def facility_list(spark: SparkSession, folder: str) -> DataFrame:
     return dash.facility_list(gold_provider_of(spark, folder))
 
 
+def facility_list_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The facilities to pick from once a state is chosen."""
+    return dash.facility_list(gold_provider_of(spark, folder), PICKED_STATE)
+
+
 def staffing_detail(spark: SparkSession, folder: str) -> DataFrame:
     return dash.staffing_detail(*_star(spark, folder))
 
@@ -278,7 +285,9 @@ def facility_peer_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hprd_next_month_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return fc.next_month_hprd(gold_fact_of(spark, folder))
+    """One forecast per facility, from all its days whatever state they were reported under."""
+    days = measures_of(spark, folder).withColumn("State", F.lit(None).cast("string"))
+    return fc.next_month_hprd(gold.monthly_fact(days))
 
 
 # --- citations ---------------------------------------------------------------------
@@ -292,6 +301,10 @@ def citation_severity_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return cit.citation_severity_by_state(silver_citations_of(spark, folder), gold_provider_of(spark, folder))
 
 
+def citation_survey_types(spark: SparkSession, folder: str) -> DataFrame:
+    return cit.citation_survey_types(Feeds(spark, folder).citations())
+
+
 def top_deficiency_tags(spark: SparkSession, folder: str) -> DataFrame:
     return cit.top_deficiency_tags(silver_citations_of(spark, folder))
 

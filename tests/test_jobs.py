@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staffwell import queries
 from staffwell import schema as S
 from staffwell.plans import ingest, jobs_sql, refresh
-from staffwell.plans.storage import GOLD_DB, SILVER_DB, TableStore
+from staffwell.plans.storage import BRONZE, GOLD, SILVER, TableStore
 from staffwell.sources.feeds import Feeds
 from staffwell.sources.listing import csv_manifest
 from staffwell.sources.listing_sql import CSV_MANIFEST_SQL
@@ -76,16 +76,39 @@ def test_restart_after_stop_matches_clean_run(spark, scratch):
     rows_equal(spark_rows(refresh.read_gold_provider(rerun)), spark_rows(refresh.read_gold_provider(clean)))
 
 
+def test_stores_keep_apart_and_results_stay(spark, scratch):
+    one, other = store_in(spark, scratch), store_in(spark, scratch)
+    one.replace(spark.range(3), SILVER, "probe")
+    other.replace(spark.range(5), SILVER, "probe")
+    before = one.read(SILVER, "probe")
+    assert before.count() == 3
+    one.replace(spark.range(7), SILVER, "probe")
+    assert (before.count(), one.read(SILVER, "probe").count(), other.read(SILVER, "probe").count()) == (3, 7, 5)
+
+
+def test_stop_before_the_switch_keeps_the_old_table(spark, scratch, monkeypatch):
+    store = store_in(spark, scratch)
+    store.replace(spark.range(3), SILVER, "probe")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(store, "_switch", stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.replace(spark.range(7), SILVER, "probe")
+    assert TableStore(spark, store.root).read(SILVER, "probe").count() == 3
+
+
 def test_tables_read_by_name_keep_text_partitions(spark, scratch):
     store = store_in(spark, scratch)
     # Made-up rows whose partition value looks like a number.
     df = spark.createDataFrame([("a", "01"), ("b", "01"), ("c", "TX")], "v string, State string")
-    store.replace(df, SILVER_DB, "partition_probe", ["State"])
-    got = {r[0]: r[1] for r in store.partition_counts(SILVER_DB, "partition_probe", "State").select("partition_value", "row_count").collect()}
+    store.replace(df, SILVER, "partition_probe", ["State"])
+    got = {r[0]: r[1] for r in store.partition_counts(SILVER, "partition_probe", "State").select("partition_value", "row_count").collect()}
     assert got == {"01": 2, "TX": 1}
     empty = spark.createDataFrame([], "v string, State string")
-    store.replace(empty, GOLD_DB, "empty_probe", ["State"])
-    assert store.read(GOLD_DB, "empty_probe").columns == ["v", "State"]
+    store.replace(empty, GOLD, "empty_probe", ["State"])
+    assert store.read(GOLD, "empty_probe").columns == ["v", "State"]
 
 
 def _write_csv(folder, name, text):
@@ -99,14 +122,18 @@ def test_ingest_folder(spark, scratch):
     _write_csv(landing, "Daily Staffing (Q2).CSV", 'PROVNUM,STATE,Note\n015009, AL ,"say ""hi"", ok"\n14E169,IL,\n15009,AL\n')
     _write_csv(landing, "b[1].csv", "x\n1\n")
     _write_csv(landing, "header_only.csv", "a,b\n")
-    _write_csv(landing, "_hidden.csv", "a\n1\n")
+    _write_csv(landing, "_empty.csv", "")
+    _write_csv(landing, "staffing-2024.q2.csv", "x\n1\n2\n")
     _write_csv(landing, "empty.csv", "")
     _write_csv(landing, "notes.txt", "a\n1\n")
     os.makedirs(os.path.join(landing, "sub"))
     _write_csv(os.path.join(landing, "sub"), "inner.csv", "a\n1\n")
     bronze = store_in(spark, scratch)
     report = {r["file_name"]: r for r in ingest.ingest_folder_to_bronze(spark, landing, bronze, RUN).collect()}
-    assert set(report) == {"Daily Staffing (Q2).CSV", "b[1].csv", "header_only.csv"}
+    assert set(report) == {"Daily Staffing (Q2).CSV", "b[1].csv", "header_only.csv", "empty.csv", "_empty.csv", "staffing-2024.q2.csv"}
+    assert report["empty.csv"]["status"] == "skipped" and report["_empty.csv"]["status"] == "skipped"
+    assert report["staffing-2024.q2.csv"]["table_name"] == "staffing-2024.q2"
+    assert ingest.read_bronze(bronze, "staffing-2024.q2").count() == 2
     assert report["Daily Staffing (Q2).CSV"]["table_name"] == "Daily_Staffing__Q2_"
     assert report["b[1].csv"]["table_name"] == "b_1_"
     assert report["header_only.csv"]["status"] == "skipped" and report["header_only.csv"]["row_count"] == 0
@@ -115,13 +142,14 @@ def test_ingest_folder(spark, scratch):
     assert loaded[0]["STATE"] == " AL " and loaded[0]["Note"] == 'say "hi", ok'
     assert loaded[1]["Note"] is None and loaded[2]["Note"] is None
     assert loaded[0]["source_file_name"] == "Daily Staffing (Q2).CSV" and loaded[0]["ingestion_date"] == "2024-10-15"
-    assert not bronze.exists("healthcare_bronze", "header_only")
+    assert not bronze.exists(BRONZE, "header_only")
 
 
-def test_ingest_rejects_collisions_and_empty_folders(spark, scratch):
+@pytest.mark.parametrize("names", [("a b.csv", "a_b.csv"), ("Feed.csv", "feed.csv"), ("_hidden.csv",)])
+def test_ingest_rejects_collisions_and_empty_folders(spark, scratch, names):
     landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
-    _write_csv(landing, "a b.csv", "x\n1\n")
-    _write_csv(landing, "a_b.csv", "x\n2\n")
+    for name in names:
+        _write_csv(landing, name, "x\n1\n")
     bronze = store_in(spark, scratch)
     with pytest.raises(ingest.IngestError):
         ingest.ingest_folder_to_bronze(spark, landing, bronze, RUN)
@@ -132,6 +160,33 @@ def test_ingest_rejects_collisions_and_empty_folders(spark, scratch):
         ingest.ingest_folder_to_bronze(spark, empty, bronze, RUN)
 
 
+def test_changed_files_are_loaded_once(spark, scratch, monkeypatch):
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    marks = tempfile.mkdtemp(prefix="loaded-", dir=scratch)
+    store = store_in(spark, scratch)
+    _write_csv(landing, "a.csv", "x\n1\n")
+    _write_csv(landing, "b.csv", "x\n1\n")
+
+    def names():
+        return [r["file_name"] for r in ingest.load_changed_files(spark, landing, store, marks, RUN).collect()]
+
+    load = ingest.load_csv_to_bronze
+
+    def stop_at_b(spark, path, name, *rest):
+        if name == "b.csv":
+            raise KeyboardInterrupt
+        return load(spark, path, name, *rest)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "load_csv_to_bronze", stop_at_b)
+        with pytest.raises(KeyboardInterrupt):
+            names()
+    assert names() == ["b.csv"] and names() == []
+    _write_csv(landing, "a.csv", "x\n1\n2\n")
+    assert names() == ["a.csv"]
+    assert {tuple(r) for r in ingest.bronze_counts(store, ["a", "b", "c"]).collect()} == {("a", 2, "2024-10-15"), ("b", 1, "2024-10-15")}
+
+
 def test_csv_manifest_rules(spark):
     # Made-up listing entries.
     rows = [

@@ -33,7 +33,9 @@ def test_forecast_matches_least_squares(spark):
         ("B", "TX", "2024-03", 2.0),
         *[("C", "CA", f"2024-{m:02d}", 1.0 + 0.1 * m + (0.05 if m % 2 else 0.0)) for m in range(1, 10)],
     ]
-    fact = spark.createDataFrame(rows, "CCN string, State string, Year_Month string, Monthly_HPRD double")
+    fact = spark.createDataFrame(rows, "CCN string, State string, Year_Month string, Monthly_HPRD double").withColumn("Avg_Daily_Census", F.lit(50.0))
+    without_residents = spark.createDataFrame([("B", "TX", "2024-05", 0.0, 0.0)], fact.schema)
+    fact = fact.union(without_residents)
     got = {r["CCN"]: r for r in forecast.next_month_hprd(fact).collect()}
     assert got["B"]["forecast_hprd"] == 2.0 and got["B"]["forecast_month"] == "2024-04"
     for ccn in ("A", "C"):
@@ -71,7 +73,9 @@ def test_approximate_counts_within_five_percent(spark):
 def test_rank_on_a_hot_group(spark):
     # Made-up fact: one state-month holds most rows, with ties.
     rows = [(f"F{i:04d}", "TX", "2024-01", float(i % 7)) for i in range(3000)] + [("G1", "AK", "2024-01", 2.0)]
-    fact = spark.createDataFrame(rows, "CCN string, State string, Year_Month string, Monthly_HPRD double")
+    fact = spark.createDataFrame(rows, "CCN string, State string, Year_Month string, Monthly_HPRD double").withColumn("Avg_Daily_Census", F.lit(50.0))
+    without_residents = spark.createDataFrame([("B", "TX", "2024-05", 0.0, 0.0)], fact.schema)
+    fact = fact.union(without_residents)
     got = {r["CCN"]: (r["hprd_rank"], r["peers"]) for r in staffing.hprd_rank_in_state(fact).collect()}
     values = np.array([v for *_, v in rows[:3000]])
     for ccn, _, _, v in rows[:50]:

@@ -5,9 +5,12 @@ of one of 32 bands, 5 hashes each, are candidates. Two low bits of every value,
 similar a pair is: bits that agree by chance are taken off. What may be similar enough is then confirmed on the full sets
 of shingles.
 
-Documents with equal sets are one from the start. In each band, everyone is compared with a few centres, which are the
-same ones in all bands of a group of copies. Only members that this leaves in different groups are compared with each
-other, so large groups of copies take no quadratic time, and no link between groups is lost.
+Documents with equal sets are one from the start. Everyone is compared with a few centres, which are the same ones in all
+bands of a group of copies. Only members that this leaves in another group than their centre are compared with all whom
+they share a band with, so that no link between groups is lost.
+
+Comparisons take place in cells: a slice of one side of a group against a slice of the other. A text travels once to each
+cell, not once for each pair, a group of any size is spread over many cells, and only links leave them.
 """
 
 from typing import Iterator
@@ -95,21 +98,68 @@ def estimate(one: str, other: str) -> Column:
     return 1 - lanes / HASHES / 0.75
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose sets of shingles are at least ``percent`` similar."""
-    wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(wanted, F.col("doc_id") == F.col("wanted"), "leftsemi"))
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
+def _cells(sides: DataFrame, weight: int) -> DataFrame:
+    """Deal the rows of each ``key`` into cells ``i``, ``j``, in which every left row meets every right one exactly once.
+
+    ``sides`` has ``key``, ``doc_id``, ``left`` and ``weight``; a cell takes about ``weight`` of either side.
+    """
+    slices = lambda side: (F.coalesce(F.sum(F.when(side, F.col("weight"))), F.lit(0)) / weight).cast("int")
+    counts = sides.groupBy(F.col("key").alias("of")).agg(slices(F.col("left")).alias("last_i"), slices(~F.col("left")).alias("last_j"))
+    dealt = sides.join(counts, F.col("key") == F.col("of"))
+    own = lambda last: F.array(F.pmod(F.xxhash64("doc_id"), F.col(last) + 1).cast("int"))
+    every = lambda last: F.sequence(F.lit(0), F.col(last))
+    dealt = dealt.withColumn("i", F.explode(F.when(F.col("left"), own("last_i")).otherwise(every("last_i"))))
+    dealt = dealt.withColumn("j", F.explode(F.when(F.col("left"), every("last_j")).otherwise(own("last_j"))))
+    return dealt.drop("of", "last_i", "last_j", "weight")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for one, other in zip(_sets(batch["one"], size), _sets(batch["other"], size)):
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                linked.append(100 * shared >= percent * (len(one) + len(other) - shared))
-            yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(linked, pa.bool_()))
 
-    return stored(both.select("a", "b", "one", "other").mapInArrow(run, "a bigint, b bigint"))
+def _linked(sides: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between left and right rows of the same ``key`` but different ``own`` group, by their full sets.
+
+    Of the links between a left row and one group, each cell returns one.
+    """
+
+    def run(cell: pa.Table) -> pa.Table:
+        ids, own, left = (cell[name].to_numpy() for name in ("doc_id", "own", "left"))
+        sets = list(_sets(cell["text"], size))
+        right = np.flatnonzero(~left)
+        lengths = np.array([len(sets[k]) for k in right], np.int64)
+        right, lengths = right[lengths > 0], lengths[lengths > 0]
+        found = []
+        if len(right):
+            shingles, first = np.concatenate([sets[k] for k in right]), np.cumsum(lengths) - lengths
+            for k in np.flatnonzero(left):
+                if len(sets[k]):
+                    at = np.minimum(np.searchsorted(sets[k], shingles), len(sets[k]) - 1)
+                    shared = np.add.reduceat((sets[k][at] == shingles).astype(np.int64), first)
+                    near = right[(100 * shared >= percent * (len(sets[k]) + lengths - shared)) & (own[right] != own[k])]
+                    found += [(ids[k], ids[near[x]]) for x in np.unique(own[near], return_index=True)[1]]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    cells = _cells(sides, 1 << 15).join(texts.select(F.col("doc_id").alias("of"), "text"), F.col("doc_id") == F.col("of")).drop("of")
+    return stored(cells.groupBy("key", "i", "j").applyInArrow(run, "a bigint, b bigint"))
+
+
+def _likely(sides: DataFrame, bits: DataFrame, least: float) -> DataFrame:
+    """The rows of ``sides`` that some row of the other side, but of another ``own`` group, may be similar to."""
+
+    def run(cell: pa.Table) -> pa.Table:
+        own, left = cell["own"].to_numpy(), cell["left"].to_numpy()
+        packed = cell["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(own), -1)
+        one, other, wanted = np.flatnonzero(left), np.flatnonzero(~left), np.zeros(len(own), bool)
+        for k in one:
+            differ = packed[other] ^ packed[k]
+            lanes = np.bitwise_count((differ | differ >> _U(1)) & _U(0x5555555555555555)).sum(axis=1, dtype=np.int64)
+            near = other[(1 - lanes / HASHES / 0.75 >= least) & (own[other] != own[k])]
+            wanted[near] = True
+            wanted[k] = len(near) > 0
+        return cell.select(["key", "doc_id", "own", "left", "size"]).filter(pa.array(wanted))
+
+    cells = _cells(sides.withColumn("size", F.col("weight")).withColumn("weight", F.lit(1)), 256)
+    cells = cells.join(bits.select(F.col("doc_id").alias("of"), "bits"), F.col("doc_id") == F.col("of")).drop("of")
+    found = cells.groupBy("key", "i", "j").applyInArrow(run, "key bigint, doc_id bigint, own bigint, left boolean, size bigint")
+    return stored(found.distinct().withColumnRenamed("size", "weight"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -143,32 +193,48 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     profiles = stored(docs.mapInArrow(_profiles(size), _PROFILE))
     classes = profiles.where("content is not null and doc_id is not null").groupBy(F.col("content").alias("same")).agg(F.min("doc_id").alias("first"))
-    heads = stored(profiles.join(classes, (F.col("content") == F.col("same")) & (F.col("doc_id") == F.col("first"))).select("doc_id", "bands", "bits").dropDuplicates(["doc_id", "bits"]))
+    heads = profiles.join(classes, (F.col("content") == F.col("same")) & (F.col("doc_id") == F.col("first")))
+    heads = stored(heads.select("doc_id", F.col("n_shingles").alias("weight"), "bands", "bits").dropDuplicates(["doc_id", "bits"]))
     bits = heads.select("doc_id", "bits")
-    members = heads.select("doc_id", F.posexplode("bands").alias("band", "value"))
-    centres = members.groupBy(F.col("band").alias("b1"), F.col("value").alias("v1")).agg(F.count("*").alias("n"), *[F.min(F.col("doc_id").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)).alias(f"centre{k}") for k, x in enumerate(CENTRES)])
+    members = heads.select("doc_id", "weight", F.posexplode("bands").alias("band", "value"))
+    closest = lambda column, k: F.min(F.col(column).bitwiseXOR(F.lit(CENTRES[k]))).bitwiseXOR(F.lit(CENTRES[k]))
+    centres = members.groupBy(F.col("band").alias("b1"), F.col("value").alias("v1")).agg(F.count("*").alias("n"), *[closest("doc_id", k).alias(f"centre{k}") for k in range(len(CENTRES))])
     centres = centres.where("n > 1").select("b1", "v1", F.array(*[f"centre{k}" for k in range(len(CENTRES))]).alias("centres"))
-    gathered = stored(members.join(centres, (F.col("band") == F.col("b1")) & (F.col("value") == F.col("v1"))).drop("b1", "v1"))
-    likely = estimate("bits_a", "bits_b") >= percent / 100 - MARGIN
-    side = lambda name: bits.select(F.col("doc_id").alias(name), F.col("bits").alias(f"bits_{name}"))
+    gathered = members.join(centres, (F.col("band") == F.col("b1")) & (F.col("value") == F.col("v1")))
+    gathered = stored(gathered.select("doc_id", "weight", "centres").distinct())
+    texts = stored(docs.join(gathered.select(F.col("doc_id").alias("wanted")).distinct(), F.col("doc_id") == F.col("wanted"), "leftsemi"))
+    least = percent / 100 - MARGIN
 
-    near = gathered.select(F.explode("centres").alias("centre"), "doc_id").where("centre != doc_id")
-    near = near.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct()
-    near = stored(near.join(side("b"), "b").join(side("a"), "a").where(likely).select("a", "b").distinct())
-    links = _confirmed(near, docs, size, percent)
-    groups = components(links)
-
-    root = lambda of, name: groups.select(F.col("node").alias(f"{name}_node"), F.col("root").alias(f"{name}_root"))
-    gathered = gathered.withColumn("centre", F.col("centres")[0])
-    placed = gathered.join(root("doc_id", "own"), F.col("doc_id") == F.col("own_node"), "left").join(root("centre", "main"), F.col("centre") == F.col("main_node"), "left")
-    placed = stored(placed.select("band", "value", "doc_id", F.coalesce("own_root", "doc_id").alias("own"), F.coalesce("main_root", "centre").alias("main")))
-    apart = placed.where("own != main").select("band", "value", F.col("doc_id").alias("a"), F.col("own").alias("group_a"))
-    others = placed.join(apart.select("band", "value").distinct(), ["band", "value"], "leftsemi").select("band", "value", F.col("doc_id").alias("b"), F.col("own").alias("group_b"))
-    across = apart.join(side("a"), "a").join(others.join(side("b"), "b"), ["band", "value"]).where((F.col("group_a") != F.col("group_b")) & likely)
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _confirmed(stored(across.join(near, ["a", "b"], "leftanti")), docs, size, percent)
-    if more.head(1):
-        groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    side = lambda name: bits.select(F.col("doc_id").alias(name), F.col("bits").alias(f"bits_{name}"))
+    near = gathered.select("doc_id", "weight", F.posexplode("centres").alias("k", "centre")).where("centre != doc_id").distinct()
+    near = near.join(side("centre"), "centre").join(side("doc_id"), "doc_id").where(estimate("bits_doc_id", "bits_centre") >= least)
+    near = near.groupBy("doc_id", "k").agg(F.max("weight").alias("weight"), *[closest("centre", k).alias(f"centre{k}") for k in range(len(CENTRES))])
+    near = stored(near.select("doc_id", "k", "weight", F.array(*[f"centre{k}" for k in range(len(CENTRES))])[F.col("k")].alias("key")))
+
+    def with_centres(pairs: DataFrame) -> DataFrame:
+        """Links between the documents and the centres ``key`` of ``pairs``."""
+        pairs = pairs.select("key", "doc_id", F.col("doc_id").alias("own"), F.lit(False).alias("left"), "weight").distinct()
+        own = pairs.select("key", F.col("key").alias("doc_id"), F.col("key").alias("own"), F.lit(True).alias("left"), F.lit(0).cast("bigint").alias("weight")).distinct()
+        return _linked(pairs.union(own), texts, size, percent)
+
+    def placed(rows: DataFrame, column: str, groups: DataFrame, name: str) -> DataFrame:
+        """Add ``name``: the group of the document ``column``."""
+        roots = groups.select(F.col("node").alias("__node"), F.col("root").alias("__root"))
+        return rows.join(roots, F.col(column) == F.col("__node"), "left").withColumn(name, F.coalesce("__root", column)).drop("__node", "__root")
+
+    joined = lambda groups, links: components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+    groups = components(with_centres(near.where("k = 0")))
+    apart = placed(placed(near.where("k > 0"), "doc_id", groups, "own"), "key", groups, "main").where("own != main")
+    groups = joined(groups, with_centres(apart))
+
+    shared = gathered.select("doc_id", "weight", F.col("centres")[0].alias("centre")).distinct()
+    shared = placed(placed(shared, "doc_id", groups, "own"), "centre", groups, "key")
+    shared = stored(shared.select("key", "doc_id", "own", "weight").distinct())
+    lone = shared.where("own != key")
+    others = shared.join(lone.select("key").distinct(), "key", "leftsemi")
+    columns = lambda rows, left: rows.select("key", "doc_id", "own", F.lit(left).alias("left"), "weight")
+    likely = _likely(columns(lone, True).union(columns(others, False)), bits, least)
+    groups = joined(groups, _linked(likely, texts, size, percent))
 
     found = profiles.select("doc_id", "n_shingles", "content").join(classes, F.col("content") == F.col("same"), "left").join(groups, F.col("first") == F.col("node"), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "first", "doc_id"))

@@ -29,6 +29,8 @@ HASHES = 512
 MARGIN = 0.11
 #: The member whose doc_id is the closest to one of these, as the smallest number after an exclusive or, is a centre.
 CENTRES = (0, 0x2A5D39C16B7E94F3, 0x55A2C63E94816B0C, 0x7C9B5A3366E1D2A5)
+#: Rows of 64 bits in the table that tells which texts to compare: about 20 MB when full.
+FILTER_WORDS = 1 << 19
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(1, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(1, 1 << 32, HASHES, dtype=np.uint32)
@@ -98,6 +100,20 @@ def estimate(one: str, other: str) -> Column:
     return 1 - lanes / HASHES / 0.75
 
 
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in the distinct ``ids``, without shuffling the texts of most others.
+
+    Hashed ids set bits in a table of at most ``FILTER_WORDS`` rows, which is small enough to broadcast at any size of the
+    corpus. Rows without their bit are dropped before the exact join; the fuller the table, the more rows reach that join.
+    """
+    word = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_WORDS))
+    bit = lambda column: F.pmod(F.hash(column), F.lit(64))
+    words = ids.groupBy(word("wanted").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit("wanted"))).alias("set"))
+    passed = docs.join(F.broadcast(words), word("doc_id") == F.col("word")).where(F.call_function("getbit", F.col("set"), bit("doc_id")) == 1)
+    # An inner join, as Spark would move a semi join ahead of the filter.
+    return passed.drop("word", "set").join(ids, F.col("doc_id") == F.col("wanted")).drop("wanted")
+
+
 def _cells(sides: DataFrame, weight: int) -> DataFrame:
     """Deal the rows of each ``key`` into cells ``i``, ``j``, in which every left row meets every right one exactly once.
 
@@ -202,7 +218,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     centres = centres.where("n > 1").select("b1", "v1", F.array(*[f"centre{k}" for k in range(len(CENTRES))]).alias("centres"))
     gathered = members.join(centres, (F.col("band") == F.col("b1")) & (F.col("value") == F.col("v1")))
     gathered = stored(gathered.select("doc_id", "weight", "centres").distinct())
-    texts = stored(docs.join(gathered.select(F.col("doc_id").alias("wanted")).distinct(), F.col("doc_id") == F.col("wanted"), "leftsemi"))
+    texts = stored(_with_ids(docs, gathered.select(F.col("doc_id").alias("wanted")).distinct()))
     least = percent / 100 - MARGIN
 
     side = lambda name: bits.select(F.col("doc_id").alias(name), F.col("bits").alias(f"bits_{name}"))

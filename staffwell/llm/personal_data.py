@@ -54,6 +54,14 @@ def mod_97(match: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda rest, x: (rest * F.when(x > 9, 100).otherwise(10) + x) % 97) == 1
 
 
+#: Characters of an IBAN by country, as in the registry of ISO 13616 and as banks of other countries use them.
+_IBAN_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{size - 4}}}+" for size, codes in _IBAN_SIZES.items())
 _AT = r"(?:\G|(?<![A-Za-z0-9._%+-]))"
 _NUMBER = r"(?:\G|(?<![0-9]))"
 KINDS = (
@@ -61,7 +69,7 @@ KINDS = (
     Kind("ip", _NUMBER + r"[0-9]++(?:\.[0-9]++){3}", ".", small_parts, r"\bip\b|address|server|host|log", 0.6, True),
     Kind("card", r"[0-9](?:[\x20-]?+[0-9])++", "", lambda m: F.length(_digits(m)).between(16, 19) & luhn(m), r"card|visa|master|credit|payment", 0.7, True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda m: F.length(_digits(m)).between(8, 15), r"phone|call|tel|mobile|fax", 0.7, True),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", mod_97, r"iban|account|bank|konto|compte|cuenta", 0.7, False),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", "", mod_97, r"iban|account|bank|konto|compte|cuenta", 0.7, False),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", "-", lambda m: F.lit(True), r"ssn|social security", 0.4, False),
 )
 

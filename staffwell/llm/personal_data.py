@@ -89,6 +89,19 @@ def _before(values: Column, strides: Column, i: Column) -> Column:
     return _total(F.slice(strides, F.lit(1), whole)) + _total(F.slice(values, whole * _STRIDE + 1, i % _STRIDE))
 
 
+def _around(matches: Column, gaps: Column, i: Column) -> Column:
+    """The ``_NEAR`` characters on each side of match ``i``, put together from the matches and gaps next to it.
+
+    A match has at least two characters, so half as many matches reach far enough.
+    """
+    most = _NEAR // 2
+    first = F.greatest(i - most, F.lit(0))
+    ends = F.zip_with(F.slice(gaps, first + 1, i - first), F.slice(matches, first + 1, i - first), lambda gap, match: F.right(F.concat(F.right(gap, F.lit(_NEAR)), match), F.lit(_NEAR)))
+    starts = F.zip_with(F.slice(gaps, i + 2, F.lit(most)), F.slice(matches, i + 2, F.lit(most)), lambda gap, match: F.left(F.concat(F.left(gap, F.lit(_NEAR)), F.coalesce(match, F.lit(""))), F.lit(_NEAR)))
+    before = F.concat(F.array_join(ends, ""), F.right(F.element_at(gaps, i + 1), F.lit(_NEAR)))
+    return F.concat_ws(" ", F.right(before, F.lit(_NEAR)), F.left(F.array_join(starts, ""), F.lit(_NEAR)))
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``findings``: for each row of ``docs`` the spans found, by kind as in KINDS and then by place.
 
@@ -109,7 +122,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
         def one(match: Column, i: Column) -> Column:
             start = _before(lengths, strides, i) + F.length(F.element_at(gaps, i + 1))
-            near = F.lower(F.concat_ws(" ", F.right(F.element_at(gaps, i + 1), F.lit(_NEAR)), F.left(F.element_at(gaps, i + 2), F.lit(_NEAR))))
+            near = F.lower(_around(matches, gaps, i))
             score = F.least(F.lit(1.0), F.lit(k.score) + F.when(F.rlike(near, F.lit(k.context)), 0.3).otherwise(0.0))
             return F.when(k.check(match), F.struct(F.lit(k.name).alias("kind"), start.alias("start"), (start + F.length(match)).alias("stop"), score.alias("score")))
 

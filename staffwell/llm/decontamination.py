@@ -2,7 +2,8 @@
 
 Runs of words that document and benchmark text share are the seeds, found by their rolling hashes. The longest match
 that seeds make up is marked as a tile, then the longest of what is left, and so on; no word is marked twice. The
-tiles' share of the benchmark text tells how much of it the document holds, in whatever order.
+tiles' share of the benchmark text tells how much of it the document holds, in whatever order. Of a long benchmark text, a
+certain number of words is enough, whatever their share.
 """
 
 from functools import reduce
@@ -49,7 +50,7 @@ class _Benchmark:
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[seeds >> _U(64 - _FILTER_BITS)] = True
 
-    def covered(self, seeds: np.ndarray, least: float) -> list[tuple[int, float, int]]:
+    def covered(self, seeds: np.ndarray, least: float, enough: int) -> list[tuple[int, float, int]]:
         """Text number, share and number of tiles of each benchmark text that a document with ``seeds`` holds."""
         at = np.flatnonzero(self.filter[seeds >> _U(64 - _FILTER_BITS)])
         begin, end = np.searchsorted(self.seeds, seeds[at], "left"), np.searchsorted(self.seeds, seeds[at], "right")
@@ -62,21 +63,22 @@ class _Benchmark:
         for item in np.unique(self.item[match]):
             own = self.item[match] == item
             place = self.place[match][own]
-            if len(np.unique(place)) * self.run < least * self.sizes[item]:
+            if len(np.unique(place)) * self.run < min(least * self.sizes[item], enough):
                 continue
             marked = tiles(place, doc[own], self.run)
-            share = sum(size for _, _, size in marked) / self.sizes[item]
-            if share >= least:
+            held = sum(size for _, _, size in marked)
+            share = held / self.sizes[item]
+            if share >= least or held >= enough:
                 result.append((int(item), float(share), len(marked)))
         return result
 
 
-def leaked_items(text: Column, benchmark: DataFrame, run: int = 5, least: float = 0.6) -> Column:
+def leaked_items(text: Column, benchmark: DataFrame, run: int = 5, least: float = 0.6, enough: int = 50) -> Column:
     """An array of the benchmark texts that each text holds, with ``item_id``, ``share`` and number of ``tiles``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are compared without case and punctuation; a tile has at least
-    ``run`` words, and the tiles at least the share ``least`` of the benchmark text. Benchmark texts of fewer than
-    ``run`` words say too little to be looked for. Null and empty texts hold none.
+    ``run`` words, and the tiles at least the share ``least`` of the benchmark text or ``enough`` words. Benchmark texts
+    of fewer than ``run`` words say too little to be looked for. Null and empty texts hold none.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()
     result = f"array<struct<item_id: {kind}, share: double, tiles: int>>"
@@ -97,7 +99,7 @@ def leaked_items(text: Column, benchmark: DataFrame, run: int = 5, least: float
                 seeds, first = word_runs(words, run)
                 hit = np.cumsum(np.concatenate([[0], index.value.filter[seeds >> _U(64 - _FILTER_BITS)]]))[first]
                 for k in range(b - a):
-                    held = index.value.covered(seeds[first[k] : first[k + 1]], least) if hit[k + 1] > hit[k] else []
+                    held = index.value.covered(seeds[first[k] : first[k + 1]], least, enough) if hit[k + 1] > hit[k] else []
                     found.append([{"item_id": ids[i], "share": share, "tiles": n} for i, share, n in held])
             return pa.array(found, pa.list_(pa.struct({"item_id": table["item_id"].type, "share": pa.float64(), "tiles": pa.int32()})))
 
@@ -106,12 +108,12 @@ def leaked_items(text: Column, benchmark: DataFrame, run: int = 5, least: float
     return reduce(F.concat, map(search, range(parts)))
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, run: int = 5, least: float = 0.6) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, run: int = 5, least: float = 0.6, enough: int = 50) -> DataFrame:
     """One row for each document and benchmark text that it holds: ``doc_id``, ``item_id``, ``share`` and ``tiles``."""
-    found = docs.select("doc_id", F.explode(leaked_items(F.col("text"), benchmark, run, least)).alias("item"))
+    found = docs.select("doc_id", F.explode(leaked_items(F.col("text"), benchmark, run, least, enough)).alias("item"))
     return found.select("doc_id", "item.*")
 
 
-def decontaminated(docs: DataFrame, benchmark: DataFrame, run: int = 5, least: float = 0.6) -> DataFrame:
+def decontaminated(docs: DataFrame, benchmark: DataFrame, run: int = 5, least: float = 0.6, enough: int = 50) -> DataFrame:
     """The documents that hold no benchmark text, all columns."""
-    return docs.where(F.size(leaked_items(F.col("text"), benchmark, run, least)) == 0)
+    return docs.where(F.size(leaked_items(F.col("text"), benchmark, run, least, enough)) == 0)

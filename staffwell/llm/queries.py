@@ -1,10 +1,14 @@
 """The operators applied to the tables of a folder, each function taking the session and the folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffwell.llm import main_text as page_model
 from staffwell.llm import quality as quality_model
 from staffwell.llm import toxicity as toxicity_model
+from staffwell.llm.alignment import aligned, groups_text, with_link_counts
 from staffwell.llm.decontamination import leaks
 from staffwell.llm.language_model import language_scores
 from staffwell.llm.mixing import mixture
@@ -13,6 +17,7 @@ from staffwell.llm.nearest import nearest
 from staffwell.llm.personal_data import KINDS, personal_data
 from staffwell.llm.repeats import without_repeats
 from staffwell.llm.sharding import sharded
+from staffwell.llm.storage import stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +95,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
     found = nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
     return found.withColumn("score", F.col("score").cast("bigint"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers, in the folder that TOKENIZER_DIR names, meet in each document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    table = stored(aligned(_table(spark, folder, "documents"), *files))
+    size = lambda name: F.size(name).cast("bigint")
+    digest = F.when(F.size("a") > 0, F.sha2(groups_text(F.col("a"), F.col("b"), F.col("a_sizes"), F.col("b_sizes")), 256)).otherwise("")
+    counted = table.select("doc_id", "block", size("a").alias("n_a"), size("b").alias("n_b"), size("a_sizes").alias("n_groups"), size("links").alias("n_links"), digest.alias("groups_sha256"), "links")
+    return with_link_counts(counted).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on each web page."""
+    pages = _table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", page_model.main_text(F.col("html"), page_model.fit(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -18,12 +18,12 @@ from typing import Callable, Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwell.llm.storage import stored
@@ -36,10 +36,10 @@ _STRIDE = 8
 #: How GPT-2 and its descendants part a text before they merge bytes; byte-level JSON files name it, but do not hold it.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space between words, and how many words' tokens a task keeps.
-_SPACE, _KNOWN = re.compile(r"(?<=\S) (?=\S)"), 1_000_000
+_SPACE, _KNOWN = re.compile(r"(?<=\S) (?=\S)"), 250_000
 #: So much white space in a row overflows the stack of the faster library.
 _BLANK = re.compile(r"\s{5000}")
-_ALIGNED = "doc_id bigint, block bigint, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>, links array<bigint>"
+_ALIGNED = "doc_id bigint, block bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"
 
 
 class Tokenizer(NamedTuple):
@@ -130,8 +130,14 @@ def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return same, found[same]
 
 
-def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
+def _packed(links: np.ndarray) -> bytes:
+    """Bytes of the same weight side by side, as they compress better."""
+    return zstandard.ZstdCompressor(1).compress(links.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(packed: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [np.ascontiguousarray(np.frombuffer(unpack(x.as_py()), np.uint8).reshape(8, -1).T).view(np.int64).ravel() for x in packed]
 
 
 def _starts(sizes: list[int] | np.ndarray) -> np.ndarray:
@@ -170,10 +176,11 @@ def _encoder(*files: bytes) -> _Encoder:
 
 
 def aligned(docs: DataFrame, first: str, second: str) -> DataFrame:
-    """The tokens ``a`` and ``b`` of each text by the tokenizers in the files ``first`` and ``second``, and how they meet.
+    """How the tokens of each text by the tokenizers in the files ``first`` and ``second`` meet.
 
-    ``a_sizes`` and ``b_sizes`` are the tokens of each group, ``links`` the pairs that end together, as
-    ``a << 32 | b``. Null and empty texts, and texts that a tokenizer changes, have no tokens. Repeated rows stay.
+    ``groups`` lists the ids of each group, as in ``a1,a2|b1;a3|b2,b3``; ``n_a``, ``n_b`` and ``n_groups`` count them.
+    ``links`` packs the pairs of tokens that end together, for ``with_link_counts``. Null and empty texts, and texts that a
+    tokenizer changes, have no tokens. Repeated rows stay.
     """
     files = [open(path, "rb").read() for path in (first, second)]
 
@@ -191,11 +198,12 @@ def aligned(docs: DataFrame, first: str, second: str) -> DataFrame:
                 ids, begins = encode([text or "" for text in part["text"].to_pylist()])
                 places = shared_ends(*(np.cumsum(sizes[x]) for sizes, x in zip(lengths, ids)))
                 groups = np.searchsorted(places[0], begins[0])
-                sizes = [np.diff(x, prepend=-1).astype(np.int32) for x in places]
                 links = ids[0][places[0]].astype(np.int64) << 32 | ids[1][places[1]]
-                columns = [part["doc_id"], pa.array(np.full(len(part), block)), *map(_lists, ids, begins), *(_lists(x, groups) for x in (*sizes, links))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "block", "a", "b", "a_sizes", "b_sizes", "links"])
+                packed = [_packed(links[i:j]) for i, j in zip(groups, groups[1:])]
+                columns = [part["doc_id"], pa.array(np.full(len(part), block)), *(pa.array(np.diff(x)) for x in (*begins, groups))]
+                yield pa.RecordBatch.from_arrays([*columns, _written(ids, begins, places), pa.array(packed, pa.binary())], names)
 
+    names = ["doc_id", "block", "n_a", "n_b", "n_groups", "groups", "links"]
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, _ALIGNED)
 
 
@@ -205,17 +213,15 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = batch["block"].to_numpy()
         borders = np.flatnonzero(np.diff(blocks, prepend=-1))
         for start, stop in zip(borders, [*borders[1:], len(blocks)]):
-            links, times = np.unique(batch["links"].slice(start, stop - start).flatten().to_numpy(), return_counts=True)
+            links, times = np.unique(np.concatenate(_unpacked(batch["links"].slice(start, stop - start))), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(links), blocks[start])), pa.array(links), pa.array(times)], ["block", "link", "times"])
 
 
 def _looked_up(key: tuple, docs: pa.Table, counts: pa.Table) -> pa.Table:
-    links = pa.concat_arrays(docs["links"].chunks)
-    first = links.offsets.to_numpy() - links.offsets[0].as_py()
-    order = np.argsort(counts["link"].to_numpy())
-    place = order[np.searchsorted(counts["link"].to_numpy(), links.flatten().to_numpy(), sorter=order)] if len(order) else order
-    sums = [np.concatenate([[0], np.cumsum(counts[name].to_numpy().astype(np.int64)[place])]) for name in ("best", "total")]
-    found = [pa.array(x[first[1:]] - x[first[:-1]]) for x in sums]
+    counts = counts.sort_by("link")
+    known, totals, best = (counts[name].to_numpy() for name in ("link", "total", "best"))
+    places = [np.searchsorted(known, links) for links in _unpacked(docs["links"])]
+    found = [pa.array([int(values[x].sum()) for x in places], pa.int64()) for values in (best, totals)]
     return docs.drop_columns(["links", "block"]).append_column("n_best", found[0]).append_column("count_sum", found[1])
 
 
@@ -244,26 +250,16 @@ def _numerals(size: int) -> np.ndarray:
     return shown.view(np.uint8).reshape(4, size, -1)
 
 
-def groups_text(a: Column, b: Column, a_sizes: Column, b_sizes: Column) -> Column:
-    """The groups of each text as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-
-    @F.arrow_udf("string")
-    def write(*lists: pa.Array) -> pa.Array:
-        first = _starts(pc.list_value_length(lists[0]).to_numpy())
-        return pa.concat_arrays([_written(*(x.slice(i, j - i) for x in lists)) for i, j in pieces(first)] or [pa.array([], pa.string())])
-
-    return write(a, b, a_sizes, b_sizes)
-
-
-def _written(*lists: pa.Array) -> pa.Array:
-    a, b, a_sizes, b_sizes = (x.flatten().to_numpy() for x in lists)
-    first = _starts(pc.list_value_length(lists[0]).to_numpy()) + _starts(pc.list_value_length(lists[1]).to_numpy())
-    a_stops, b_stops = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    ids, ends = np.zeros(len(a) + len(b), np.int32), np.zeros(len(a) + len(b), np.int8)
-    ids[np.arange(len(a)) + np.repeat(b_stops - b_sizes, a_sizes)] = a
-    ids[np.arange(len(b)) + np.repeat(a_stops, b_sizes)] = b
-    ends[a_stops + b_stops - b_sizes - 1], ends[a_stops + b_stops - 1] = 1, 2
+def _written(ids: list[np.ndarray], begins: list[np.ndarray], places: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+    """The groups of each text. Tokens are put in order, and each id is looked up with the sign that follows it."""
+    stops = [x + 1 for x in places]
+    sizes = [np.diff(x, prepend=0) for x in stops]
+    order, ends = np.zeros(len(ids[0]) + len(ids[1]), np.int32), np.zeros(len(ids[0]) + len(ids[1]), np.int8)
+    order[np.arange(len(ids[0])) + np.repeat(stops[1] - sizes[1], sizes[0])] = ids[0]
+    order[np.arange(len(ids[1])) + np.repeat(stops[0], sizes[1])] = ids[1]
+    ends[stops[0] + stops[1] - sizes[1] - 1], ends[stops[0] + stops[1] - 1] = 1, 2
+    first = begins[0] + begins[1]
     ends[first[1:][np.diff(first) > 0] - 1] = 3
-    text = _numerals(1 << int(ids.max(initial=1)).bit_length())[ends, ids]
-    sizes = _starts(np.count_nonzero(text, axis=1))[first]
-    return pa.StringArray.from_buffers(len(lists[0]), pa.py_buffer(sizes.astype(np.int32)), pa.py_buffer(text[text != 0]))
+    text = _numerals(1 << int(order.max(initial=1)).bit_length())[ends, order]
+    offsets = _starts(np.count_nonzero(text, axis=1))[first].astype(np.int32)
+    return pa.StringArray.from_buffers(len(first) - 1, pa.py_buffer(offsets), pa.py_buffer(text[text != 0]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staffwell.llm import main_text as page_model
 from staffwell.llm import quality as quality_model
 from staffwell.llm import toxicity as toxicity_model
-from staffwell.llm.alignment import aligned, groups_text, with_link_counts
+from staffwell.llm.alignment import aligned, with_link_counts
 from staffwell.llm.decontamination import leaks
 from staffwell.llm.language_model import language_scores
 from staffwell.llm.mixing import mixture
@@ -100,11 +100,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public tokenizers, in the folder that TOKENIZER_DIR names, meet in each document."""
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    table = stored(aligned(_table(spark, folder, "documents"), *files))
-    size = lambda name: F.size(name).cast("bigint")
-    digest = F.when(F.size("a") > 0, F.sha2(groups_text(F.col("a"), F.col("b"), F.col("a_sizes"), F.col("b_sizes")), 256)).otherwise("")
-    counted = table.select("doc_id", "block", size("a").alias("n_a"), size("b").alias("n_b"), size("a_sizes").alias("n_groups"), size("links").alias("n_links"), digest.alias("groups_sha256"), "links")
-    return with_link_counts(counted).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    found = aligned(_table(spark, folder, "documents"), *files)
+    counted = with_link_counts(stored(found.select("doc_id", "block", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest, "links")))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

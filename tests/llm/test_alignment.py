@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from staffwell.llm.alignment import aligned, groups_text, tokenizer, with_link_counts
+from staffwell.llm.alignment import aligned, tokenizer, with_link_counts
 from staffwell.llm.storage import stored
 
 NAMES = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -51,15 +51,15 @@ def expected(files):
 def test_alignment_matches_single_offsets(spark, files):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     table = stored(aligned(docs, *files))
-    rows = {r.doc_id: r for r in table.select("*", groups_text(*(table[c] for c in ("a", "b", "a_sizes", "b_sizes"))).alias("shown")).collect()}
+    rows = {r.doc_id: r for r in table.collect()}
     counted = {r.doc_id: r for r in with_link_counts(table.select("doc_id", "block", "links")).collect()}
     wanted = expected(files)
     assert len(rows) == len(TEXTS) and not wanted[9][1]
     times = collections.Counter((a[-1], b[-1]) for _, groups in wanted for a, b in groups)
     most = {b: max(n for (_, other), n in times.items() if other == b) for _, b in times}
     for k, (both, groups) in enumerate(wanted):
-        assert (rows[k].a, rows[k].b) == tuple(map(list, both))
-        assert rows[k].shown == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+        assert (rows[k].n_a, rows[k].n_b, rows[k].n_groups) == (*map(len, both), len(groups))
+        assert rows[k].groups == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
         links = [(a[-1], b[-1]) for a, b in groups]
         assert counted[k].count_sum == sum(times[x] for x in links)
         assert counted[k].n_best == sum(times[x] == most[x[1]] for x in links)

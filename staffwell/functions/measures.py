@@ -12,21 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact decimal type for daily values: six decimal places keeps any input finer
-# than quarter hours, and twelve integer digits is far above a facility-day.
-EXACT = "decimal(18,6)"
+# Exact decimal type for published values: sums of them fit into 38 digits.
+EXACT = "decimal(28,6)"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Daily values are also summed as whole millionths in 64-bit integers: exact
-# for inputs with up to six decimals, and far cheaper to aggregate than wide
-# decimals (a sum of decimal(18,6) needs 28 digits and falls back to BigDecimal).
-MICROS = 1_000_000
-
-
 def exact(value: Column | str) -> Column:
     """A double measure as an exact decimal; an error if it does not fit."""
     return _or_error(_col(value), _col(value).try_cast(EXACT))
@@ -38,9 +31,22 @@ def _or_error(value: Column, converted: Column) -> Column:
     return F.when(value.isNull() | converted.isNotNull(), converted).otherwise(too_large)
 
 
-def micros(value: Column | str) -> Column:
-    """A double measure in whole millionths (rounded half up); an error if it does not fit."""
-    return _or_error(_col(value), F.round(_col(value) * F.lit(float(MICROS))).try_cast("long"))
+MICROS = 1_000_000
+
+
+def sum_of_micros(value: Column | str) -> Column:
+    """The sum of a double measure in whole millionths, exact for values with up to six decimals.
+
+    Whole units and the millionths left over are summed apart in 64-bit integers,
+    which is far cheaper than summing wide decimals. It is an error if they do not fit.
+    """
+    value = _col(value)
+    whole = value.try_cast("long")
+    rest = F.round((value - whole) * F.lit(float(MICROS))).cast("long")
+    units = F.try_sum(_or_error(value, whole))
+    total = units.cast("decimal(38,0)") * F.lit(MICROS) + F.sum(rest)
+    too_large = F.raise_error(F.lit("measures too large for an exact sum"))
+    return F.when(units.isNull() & (F.count(value) > 0), too_large).otherwise(total)
 
 
 def micros_half_up(total: Column, places: int = 2) -> Column:

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffwell.operators import dashboard
 from staffwell.plans import ingest, refresh
 from staffwell.plans.storage import TableStore, new_run_folder
 from staffwell.sources import listing as lst
@@ -64,6 +65,13 @@ def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.catalog_table_counts(store)
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure of the dashboard by state and month, from the published gold tables."""
+    store = fresh_store(spark, "cube")
+    refresh.refresh_end_to_end(spark, *_feeds(spark, folder), store, RUN_TIME)
+    return dashboard.dashboard_cube(refresh.read_gold_fact(store), refresh.read_gold_provider(store))
+
+
 def csv_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return lst.csv_manifest(Feeds(spark, folder).listing())
 

@@ -209,3 +209,24 @@ def facility_list(dim: DataFrame, state: str | None = None) -> DataFrame:
     if state is not None:
         dim = dim.filter(F.col("State") == F.lit(state))
     return dim.select("CCN", "Provider_Name").orderBy(F.col("Provider_Name").asc_nulls_last(), "CCN")
+
+
+TOTALS = ("Total_Nurse_Hours", "Total_RN_Hours", "Total_LPN_Hours", "Total_CNA_Hours", "Total_Contract_Hours")
+
+
+def dashboard_cube(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """The dashboard's figures for every state and month, every state, every month and all of them.
+
+    `all_states` and `all_months` mark the rows that cover all of them. Facilities
+    are counted exactly on each level, and means are those of the facility-months,
+    not of finer rows.
+    """
+    means = {"Avg_Daily_Census": "Avg_Daily_Census", "Avg_HPRD": "Monthly_HPRD", "Avg_Contractor_Pct": "Contractor_Hour_Pct"}
+    cube = star(fact, dim).cube("State", "Year_Month").agg(
+        F.grouping("State").cast("boolean").alias("all_states"),
+        F.grouping("Year_Month").cast("boolean").alias("all_months"),
+        F.count_distinct("CCN").alias("facilities"),
+        *[F.sum(exact(c)).cast("double").alias(c) for c in TOTALS],
+        *[mean_of_hundredths(c).alias(name) for name, c in means.items()],
+    )
+    return cube.select("all_states", "all_months", "State", "Year_Month", "facilities", *TOTALS, *means)

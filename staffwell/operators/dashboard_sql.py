@@ -111,3 +111,12 @@ def facility_list_sql(state: str | None = None) -> str:
 
 
 FACILITY_LIST_SQL = facility_list_sql()
+
+
+DASHBOARD_CUBE_SQL = f"""
+SELECT grouping(State) = 1 AS all_states, grouping(Year_Month) = 1 AS all_months, State, Year_Month, count(DISTINCT CCN) AS facilities,
+  sum(Total_Nurse_Hours) AS Total_Nurse_Hours, sum(Total_RN_Hours) AS Total_RN_Hours, sum(Total_LPN_Hours) AS Total_LPN_Hours,
+  sum(Total_CNA_Hours) AS Total_CNA_Hours, sum(Total_Contract_Hours) AS Total_Contract_Hours,
+  avg(Avg_Daily_Census) AS Avg_Daily_Census, avg(Monthly_HPRD) AS Avg_HPRD, avg(Contractor_Hour_Pct) AS Avg_Contractor_Pct
+FROM ({STAR_SQL}) d GROUP BY CUBE (State, Year_Month) HAVING count(*) > 0
+"""

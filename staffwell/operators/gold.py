@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwell import schema as S
-from staffwell.functions.measures import MICROS, micros, micros_half_up, whole_ratio_half_up
+from staffwell.functions.measures import MICROS, micros_half_up, sum_of_micros, whole_ratio_half_up
 from staffwell.operators.quality import keep_first
 
 
@@ -17,31 +17,20 @@ def year_month(day: str = "WorkDate"):
 def monthly_fact(silver: DataFrame) -> DataFrame:
     """Roll silver staffing up to one row per CCN, State and Year_Month.
 
-    Sums are exact whole numbers of millionths (64-bit, fast to aggregate);
-    the weighted HPRD and the contractor share are ratios of those sums; every
-    measure is rounded half up to two places only at the end. One partial +
-    final hash aggregate: a hot state or facility is combined map-side before
-    the shuffle.
+    Sums are exact whole numbers of millionths; the weighted HPRD and the
+    contractor share are ratios of those sums; every measure is rounded half up to
+    two places only at the end. One partial + final hash aggregate: a hot state or
+    facility is combined map-side before the shuffle.
     """
-    rows = silver.select(
-        "CCN",
-        "State",
-        year_month().alias("Year_Month"),
-        micros("MDScensus").alias("census"),
-        micros("Total_Nurse_Hours").alias("nurse"),
-        micros("Hrs_RN").alias("rn"),
-        micros("Hrs_LPN").alias("lpn"),
-        micros("Hrs_CNA").alias("cna"),
-        micros("Total_Contract_Hours").alias("contract"),
-    )
-    sums = rows.groupBy(*S.FACT_KEYS).agg(
+    month = year_month().alias("Year_Month")
+    sums = silver.groupBy("CCN", "State", month).agg(
         F.count(F.lit(1)).alias("days"),
-        F.sum("census").alias("census"),
-        F.sum("nurse").alias("nurse"),
-        F.sum("rn").alias("rn"),
-        F.sum("lpn").alias("lpn"),
-        F.sum("cna").alias("cna"),
-        F.sum("contract").alias("contract"),
+        sum_of_micros("MDScensus").alias("census"),
+        sum_of_micros("Total_Nurse_Hours").alias("nurse"),
+        sum_of_micros("Hrs_RN").alias("rn"),
+        sum_of_micros("Hrs_LPN").alias("lpn"),
+        sum_of_micros("Hrs_CNA").alias("cna"),
+        sum_of_micros("Total_Contract_Hours").alias("contract"),
     )
     return sums.select(
         *S.FACT_KEYS,

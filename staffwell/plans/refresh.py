@@ -39,8 +39,8 @@ REPORT_SCHEMA = StructType(
 
 # Partition layout of each table.
 QUARANTINE_PARTITIONS = ("quarantine_reason", "run_id")
-SILVER_STAFFING_PARTITIONS = ("State",)
-GOLD_FACT_PARTITIONS = ("State", "Year_Month")
+SILVER_STAFFING_PARTITIONS = ("State", "Year_Month")
+GOLD_FACT_PARTITIONS = ("State",)
 
 Step = Callable[[str], None]
 
@@ -67,7 +67,7 @@ def write_quarantine(store: TableStore, validated: DataFrame, run_time: datetime
     """
     run_id = run_id or uuid.uuid4().hex
     rows = quarantine_rows(validated, run_time or datetime.now(timezone.utc)).withColumn("run_id", F.lit(run_id))
-    store.add_partitions(rows, SILVER, S.QUARANTINE_TABLE, QUARANTINE_PARTITIONS)
+    store.replace_partitions(rows, SILVER, S.QUARANTINE_TABLE, QUARANTINE_PARTITIONS, lambda values: values[1] == run_id)
     written = store.read(SILVER, S.QUARANTINE_TABLE).where(F.col("run_id") == run_id)
     return dict(written.groupBy(quality.REASON).count().collect())
 
@@ -76,6 +76,27 @@ def _report_rows(spark: SparkSession, table: str, counts: dict[str, int]) -> Dat
     return spark.createDataFrame([(table, k, v) for k, v in counts.items() if v > 0], REPORT_SCHEMA)
 
 
+def silver_table(typed: DataFrame) -> DataFrame:
+    """Conformed staffing rows with the month that silver is partitioned by."""
+    return typed.withColumn("Year_Month", gold.year_month())
+
+
+def replace_silver_staffing(store: TableStore, valid: DataFrame) -> None:
+    rows = silver.dedupe_staffing(silver.type_staffing(valid))
+    store.replace(silver_table(rows), SILVER, S.SILVER_STAFFING_TABLE, SILVER_STAFFING_PARTITIONS)
+
+
+def replace_gold_fact(store: TableStore, months: list[str] | None = None) -> None:
+    """Publish the monthly fact; with `months`, only these are rolled up anew and the others taken over."""
+    days = store.read(SILVER, S.SILVER_STAFFING_TABLE)
+    if months is None or not store.exists(GOLD, S.GOLD_FACT_TABLE):
+        fact = gold.monthly_fact(days)
+    else:
+        chosen = F.col("Year_Month").isin(months)
+        fact = read_gold_fact(store).where(~chosen).unionByName(gold.monthly_fact(days.where(chosen)))
+    store.replace(fact, GOLD, S.GOLD_FACT_TABLE, GOLD_FACT_PARTITIONS, few_rows=True)
+
+
 def refresh_bronze_to_silver(
     spark: SparkSession,
     staffing: DataFrame,
@@ -91,7 +112,7 @@ def refresh_bronze_to_silver(
     on_step(S.QUARANTINE_TABLE)
 
     valid, _ = quality.split_valid(validated)
-    store.replace(silver.dedupe_staffing(silver.type_staffing(valid)), SILVER, S.SILVER_STAFFING_TABLE, SILVER_STAFFING_PARTITIONS)
+    replace_silver_staffing(store, valid)
     on_step(S.SILVER_STAFFING_TABLE)
     store.replace(silver.silver_providers(providers), SILVER, S.SILVER_PROVIDER_TABLE)
     on_step(S.SILVER_PROVIDER_TABLE)
@@ -108,9 +129,7 @@ def refresh_bronze_to_silver(
 
 def refresh_silver_to_gold(store: TableStore, on_step: Step = _noop) -> DataFrame:
     """Roll silver staffing into the gold fact and publish the provider dimension."""
-    store.ensure_database(GOLD)
-    fact = gold.monthly_fact(store.read(SILVER, S.SILVER_STAFFING_TABLE))
-    store.replace(fact, GOLD, S.GOLD_FACT_TABLE, GOLD_FACT_PARTITIONS)
+    replace_gold_fact(store)
     on_step(S.GOLD_FACT_TABLE)
     dim = gold.provider_dimension(store.read(SILVER, S.SILVER_PROVIDER_TABLE))
     store.replace(dim, GOLD, S.GOLD_PROVIDER_TABLE)
@@ -142,10 +161,12 @@ def read_quarantine(store: TableStore) -> DataFrame:
     return store.read(SILVER, S.QUARANTINE_TABLE, cols)
 
 
-def read_silver_staffing(store: TableStore) -> DataFrame:
+def read_silver_staffing(store: TableStore, with_extra: bool = False) -> DataFrame:
+    """Silver staffing in feed order; `with_extra` adds the columns that only some deliveries have."""
     df = store.read(SILVER, S.SILVER_STAFFING_TABLE)
     order = [("State" if c == "STATE" else c) for c in S.STAFFING_COLUMNS] + list(silver.DERIVED_STAFFING)
-    return df.select(*order)
+    extra = [c for c in df.columns if c not in order and c != "Year_Month"] if with_extra else []
+    return df.select(*order, *extra)
 
 
 def read_gold_fact(store: TableStore) -> DataFrame:

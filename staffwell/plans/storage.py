@@ -6,31 +6,31 @@ Spark catalog.
   at them in one catalog operation. A job stopped at any point leaves the
   previous version in place and readable, and a DataFrame read earlier keeps
   the version it was read from.
-* **Upsert partitions** writes the partitions a change touches to a fresh
-  folder and re-points only those partitions in the catalog; untouched
-  partitions keep their files.
-* **Add partitions** is an upsert that creates the table on first use.
+* **Replace partitions** writes only the partitions a change touches to a fresh
+  folder. A new version lists these and all untouched partitions, which keep
+  their files, and the view switches to it in the same one step.
 
 Every store has databases of its own, so two warehouses in one catalog never
-see each other's tables. Nothing is ever deleted: replaced versions and
-re-pointed partitions keep their old files, which a retention job of the
-operator's choosing can remove.
+see each other's tables. Nothing is ever deleted: replaced versions keep their
+files, which a retention job of the operator's choosing can remove.
 
 Tables are external Parquet tables with an explicit schema, so partition
 values read back as text exactly as written (`01` stays `01`), and an empty
 table still has its schema. Partitioned writes ask adaptive execution to
 rebalance by the partition columns: few files per partition, while a hot
 partition (one state holding a large share of rows) is still split across
-tasks.
+tasks. Aggregates with few rows in many partitions are dealt to a fixed number
+of tasks instead, as one task would create all their folders one by one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,12 +82,18 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _spec(columns: Sequence[str], values: Sequence[object]) -> str:
-    """A partition spec; NULL and empty values name the default partition."""
-    parts = []
-    for c, v in zip(columns, values):
-        parts.append(f"`{c}` = NULL" if v is None or v == "" else f"`{c}` = {_sql_text(str(v))}")
-    return ", ".join(parts)
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _values(partition: str) -> tuple[str | None, ...]:
+    """The values in a partition's name, such as `State=TX/Year_Month=2024-01`."""
+    found = [unquote(part.split("=", 1)[1]) for part in partition.split("/")]
+    return tuple(None if v == NULL_PARTITION else v for v in found)
+
+
+def _spec(partition: str) -> str:
+    names = [unquote(part.split("=", 1)[0]) for part in partition.split("/")]
+    return ", ".join(f"`{n}` = {'NULL' if v is None else _sql_text(v)}" for n, v in zip(names, _values(partition)))
 
 
 class MissingTable(RuntimeError):
@@ -147,72 +153,81 @@ class TableStore:
         if partition_by:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
-    def _current(self, layer: str, table: str) -> str:
-        """The table that holds the current version."""
-        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, table)} ('version_table')").first()["value"]
-        return self.qualified(layer, found)
+    def _properties(self, layer: str, table: str) -> dict[str, str]:
+        """What is noted with a table's current version."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, table)}").collect())
 
-    def _writer(self, df: DataFrame, partition_by: Sequence[str]):
-        if partition_by:
+    def _partitions(self, layer: str, version: str) -> list[str]:
+        return [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(layer, version)}").collect()]
+
+    def _folders(self, layer: str, table: str) -> dict[str, str]:
+        """For each partition of the current version the folder of the write that it comes from."""
+        noted = self._properties(layer, table)
+        if noted["folders"]:
+            return dict(self.spark.read.parquet(noted["folders"]).collect())
+        return {p: noted["written_to"] for p in self._partitions(layer, noted["version_table"])}
+
+    def _write(self, df: DataFrame, path: str, partition_by: Sequence[str], few_rows: bool) -> None:
+        if partition_by and few_rows:
+            df = df.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+        elif partition_by:
             df = df.hint("rebalance", *partition_by)
-            return df.write.partitionBy(*partition_by).option("compression", "snappy")
-        return df.write.option("compression", "snappy")
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.option("compression", "snappy").mode("errorifexists").parquet(path)
 
     def _fresh(self, table: str, kind: str) -> str:
         return f"{self.root}/{table}/{kind}-{self.version}-{uuid.uuid4().hex[:8]}"
 
-    def replace(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = (), few_rows: bool = False) -> None:
         """Write `df` as the table's new version, then switch to it in one catalog operation."""
         path = self._fresh(table, "v")
-        self._writer(df, partition_by).mode("errorifexists").parquet(path)
+        self._write(df, path, partition_by, few_rows)
         version = f"{table}_v_{uuid.uuid4().hex[:12]}"
         self._create(layer, version, df.schema, path, partition_by)
-        self._switch(layer, table, version)
+        self._switch(layer, table, version, path)
         files, mark = self._mark(table)
         files.mkdirs(mark)
 
-    def _switch(self, layer: str, table: str, version: str) -> None:
+    def _switch(self, layer: str, table: str, version: str, written_to: str, folders: str = "") -> None:
+        noted = {"version_table": version, "written_to": written_to, "folders": folders}
+        properties = ", ".join(f"'{k}' = {_sql_text(v)}" for k, v in noted.items())
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(layer, table)} TBLPROPERTIES ('version_table' = '{version}') "
+            f"CREATE OR REPLACE VIEW {self.qualified(layer, table)} TBLPROPERTIES ({properties}) "
             f"AS SELECT * FROM {self.qualified(layer, version)}"
         )
 
-    def add_partitions(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str]) -> None:
-        """Add the partitions of `df`; those that are there already are replaced, so a repeated run adds nothing."""
-        if self.exists(layer, table):
-            self.upsert_partitions(df, layer, table, partition_by)
-        else:
-            self.replace(df, layer, table, partition_by)
-
-    def upsert_partitions(
+    def replace_partitions(
         self,
         df: DataFrame,
         layer: str,
         table: str,
         partition_by: Sequence[str],
-        emptied: Sequence[Sequence[object]] = (),
+        replaced: Callable[[tuple[str | None, ...]], bool],
+        few_rows: bool = False,
     ) -> None:
-        """Replace exactly the partitions present in `df`; drop the `emptied` ones.
+        """Put the partitions in `df` in the place of those whose values are `replaced`; all others keep their files.
 
-        The new partitions are written to a fresh folder, then each is added to
-        (or re-pointed in) the catalog table; other partitions keep their files.
-        The partition values of `df` are a bounded set of touched partitions.
+        Partitions that `df` holds are replaced in any case. Columns that only one of the
+        old and the new rows have are NULL in the others. Creates the table on first use.
         """
+        if not self.exists(layer, table):
+            return self.replace(df, layer, table, partition_by, few_rows)
         path = self._fresh(table, "p")
-        self._writer(df, partition_by).mode("errorifexists").parquet(path)
-        staged = f"{table}_p_{uuid.uuid4().hex[:12]}"
-        self._create(layer, staged, df.schema, path, partition_by)
-        staged, current = self.qualified(layer, staged), self._current(layer, table)
-        for row in self.spark.table(staged).select(*partition_by).distinct().collect():
-            spec = _spec(partition_by, list(row))
-            where = self.spark.sql(f"DESCRIBE TABLE EXTENDED {staged} PARTITION ({spec})")
-            location = _sql_text(where.filter(F.col("col_name") == "Location").first()["data_type"])
-            self.spark.sql(f"ALTER TABLE {current} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {location}")
-            self.spark.sql(f"ALTER TABLE {current} PARTITION ({spec}) SET LOCATION {location}")
-        for values in emptied:
-            self.spark.sql(f"ALTER TABLE {current} DROP IF EXISTS PARTITION ({_spec(partition_by, list(values))})")
-        self.spark.sql(f"DROP TABLE {staged}")
-        self.spark.sql(f"REFRESH TABLE {current}")
+        self._write(df, path, partition_by, few_rows)
+        known = {c.lower() for c in df.columns}
+        fields = [f for f in df.schema.fields if f.name not in partition_by]
+        fields += [f for f in self.read(layer, table).schema.fields if f.name.lower() not in known]
+        version = f"{table}_v_{uuid.uuid4().hex[:12]}"
+        self._create(layer, version, StructType([*fields, *(df.schema[p] for p in partition_by)]), path, partition_by)
+        written = dict.fromkeys(self._partitions(layer, version), path)
+        kept = {p: f for p, f in self._folders(layer, table).items() if p not in written and not replaced(_values(p))}
+        if kept:
+            added = " ".join(f"PARTITION ({_spec(p)}) LOCATION {_sql_text(f'{folder}/{p}')}" for p, folder in kept.items())
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, version)} ADD {added}")
+        folders = self._fresh(table, "folders")
+        rows = list((kept | written).items())
+        self.spark.createDataFrame(rows, "partition string, folder string").coalesce(1).write.parquet(folders)
+        self._switch(layer, table, version, path, folders)
 
     def read(self, layer: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         df = self.spark.table(self.qualified(layer, table))

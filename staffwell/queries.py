@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staffwell.operators import citations as cit
 from staffwell.operators import dashboard as dash
 from staffwell.operators import facility as fac
-from staffwell.operators import gold, peers, profiling, quality, silver
+from staffwell.operators import gold, market, peers, profiling, quality, silver, surveys
 from staffwell.operators import forecast as fc
 from staffwell.operators import staffing as st
 from staffwell.functions.parsing import compact_date, padded_key
@@ -323,3 +323,11 @@ def citation_keyword_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def citations_vs_staffing(spark: SparkSession, folder: str) -> DataFrame:
     return cit.citations_vs_staffing(profile_of(spark, folder), silver_citations_of(spark, folder))
+
+
+def staffing_before_survey(spark: SparkSession, folder: str) -> DataFrame:
+    return surveys.staffing_before_survey(measures_of(spark, folder), silver_citations_of(spark, folder))
+
+
+def local_market_staffing(spark: SparkSession, folder: str) -> DataFrame:
+    return market.local_market_staffing(profile_of(spark, folder), gold_provider_of(spark, folder))

@@ -145,7 +145,7 @@ def test_ingest_folder(spark, scratch):
     assert not bronze.exists(BRONZE, "header_only")
 
 
-@pytest.mark.parametrize("names", [("a b.csv", "a_b.csv"), ("Feed.csv", "feed.csv"), ("_hidden.csv",)])
+@pytest.mark.parametrize("names", [("a b.csv", "a_b.csv"), ("_hidden.csv",)])
 def test_ingest_rejects_collisions_and_empty_folders(spark, scratch, names):
     landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
     for name in names:

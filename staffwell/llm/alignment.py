@@ -131,13 +131,12 @@ def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(links: np.ndarray) -> bytes:
-    """Bytes of the same weight side by side, as they compress better."""
-    return zstandard.ZstdCompressor(1).compress(links.view(np.uint8).reshape(-1, 8).T.tobytes())
+    return zstandard.ZstdCompressor(1).compress(links.tobytes())
 
 
 def _unpacked(packed: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
     unpack = zstandard.ZstdDecompressor().decompress
-    return [np.ascontiguousarray(np.frombuffer(unpack(x.as_py()), np.uint8).reshape(8, -1).T).view(np.int64).ravel() for x in packed]
+    return [np.frombuffer(unpack(x.as_py()), np.int64) for x in packed]
 
 
 def _starts(sizes: list[int] | np.ndarray) -> np.ndarray:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwell.operators import dashboard
-from staffwell.plans import ingest, refresh
+from staffwell.plans import ingest, period_counts, refresh
 from staffwell.plans.storage import TableStore, new_run_folder
+from staffwell.queries import gold_fact_of
 from staffwell.sources import listing as lst
 from staffwell.sources.feeds import Feeds
 
@@ -72,6 +73,13 @@ def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dashboard_cube(refresh.read_gold_fact(store), refresh.read_gold_provider(store))
 
 
+def facility_counts_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Reporting facilities by State and period, from monthly summaries of the staffing fact."""
+    store = fresh_store(spark, "periods")
+    period_counts.add_month_summaries(store, gold_fact_of(spark, folder))
+    return period_counts.facility_counts_by_period(store)
+
+
 def csv_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return lst.csv_manifest(Feeds(spark, folder).listing())
 

@@ -56,3 +56,13 @@ FROM r
 """
 
 GOLD_PROVIDER_SQL = SILVER_PROVIDER_SQL
+
+FACILITY_COUNTS_BY_PERIOD_SQL = f"""
+WITH f AS (
+  SELECT CCN, State, unnest([Year_Month, left(Year_Month, 4) || 'Q' || ((right(Year_Month, 2)::INT + 2) // 3), left(Year_Month, 4), 'all']) AS period
+  FROM ({GOLD_MONTHLY_STAFFING_SQL}) g
+)
+SELECT false AS all_states, State, period, count(DISTINCT CCN) AS facilities, count(*) AS fact_rows FROM f GROUP BY State, period
+UNION ALL
+SELECT true, NULL, period, count(DISTINCT CCN), count(*) FROM f GROUP BY period
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staffwell.operators import citations as cit
 from staffwell.operators import dashboard as dash
 from staffwell.operators import facility as fac
-from staffwell.operators import gold, market, peers, profiling, quality, silver, surveys
+from staffwell.operators import gold, market, peers, profiling, quality, shifts, silver, surveys
 from staffwell.operators import forecast as fc
 from staffwell.operators import staffing as st
 from staffwell.functions.parsing import compact_date, padded_key
@@ -252,6 +252,10 @@ def approx_hprd_quantiles_by_state(spark: SparkSession, folder: str) -> DataFram
     return st.approx_hprd_quantiles_by_state(gold_fact_of(spark, folder))
 
 
+def staffing_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.staffing_level_shifts(measures_of(spark, folder))
+
+
 # --- facilities and providers ----------------------------------------------------
 
 

@@ -50,9 +50,9 @@ def _measured(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """All columns of ``docs`` and ``shard``, from 0 on; dealt as in ``sharded``."""
-    keyed = docs.drop("shard").withColumn("text_key", F.md5(F.coalesce("text", F.lit(""))))
-    return _assigned(keyed, _measured(docs), shards).drop("text_key")
+    """All columns of ``docs`` and ``shard``, from 0 on, in the place of any earlier one; dealt as in ``sharded``."""
+    keyed = docs.drop("shard").select(F.struct("*").alias("row"), F.md5(F.coalesce("text", F.lit(""))).alias("text_key"))
+    return _assigned(keyed, _measured(docs), shards).select("row.*", "shard")
 
 
 def sharded(docs: DataFrame, shards: int = 16) -> DataFrame:

@@ -1,13 +1,16 @@
 """Toxicity by a weighted lexicon, found with an Aho-Corasick automaton.
 
 Texts and terms are folded first, letter by letter: case, letters of other alphabets that look like Latin ones, and
-digits or signs written for letters, so ``1D10T`` and ``іdiot`` with a Cyrillic letter read as ``idiot``. A term
+digits or signs written for letters, so ``1D10T`` and ``іdiot`` with a Cyrillic letter read as ``idiot``. Signs that
+stand for two letters are read both ways, and invisible characters and loose accents are left out. A term
 counts where no letter touches it and no exception phrase covers it. The weight of a term and the curve from weighted
 hits, for the text and per hundred words, to a probability come from labelled documents, which also add terms that
 no list has.
 """
 
 import re
+from bisect import bisect_right
+from itertools import accumulate
 from typing import Iterator, NamedTuple
 
 import ahocorasick
@@ -37,7 +40,7 @@ EXCEPTIONS = (
 #: Letters of other alphabets, digits and signs by the Latin letter that they stand for.
 LOOKALIKES = {
     "a": "АаΑαÀÁÂÃÄÅàáâãäåａ4@", "b": "ВΒβЬｂ8", "c": "СсϹϲÇçｃ", "d": "Ԁԁｄ", "e": "ЕеЁёΕεÈÉÊËèéêëｅ3", "f": "Ϝｆ",
-    "g": "ɡＧｇ9", "h": "НһΗｈ", "i": "ІіЇїΙιÌÍÎÏìíîïıｉ1", "j": "Јјｊ", "k": "КкΚκｋ", "l": "ӏⅼｌ", "m": "МмΜｍ",
+    "g": "ɡＧｇ9", "h": "НһΗｈ", "i": "ІіЇїΙιÌÍÎÏìíîïıｉ1!|", "j": "Јјｊ", "k": "КкΚκｋ", "l": "ӏⅼｌ", "m": "МмΜｍ",
     "n": "ΝпηÑñｎ", "o": "ОоΟοÒÓÔÕÖØòóôõöøｏ0", "p": "РрΡρｐ", "q": "ԛｑ", "r": "гｒ", "s": "ЅѕŠšｓ5$", "t": "ТтΤτｔ7",
     "u": "υÙÚÛÜùúûüｕ", "v": "ѵνｖ", "w": "ԝωｗ", "x": "ХхΧχｘ", "y": "УуΥγÝýÿｙ", "z": "ΖžŽｚ2",
 }
@@ -47,6 +50,10 @@ _FOLD = str.maketrans(
     | {chr(c): chr(c + 32) for c in range(65, 91)}
     | {"\n": " ", "\t": " "}
 )
+#: Signs written for an i or an l.
+_TWOFOLD = re.compile(r"[1!|]")
+#: Soft hyphens, joiners, direction marks and combining accents.
+_UNSEEN = re.compile("[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]+")
 
 
 class Scorer(NamedTuple):
@@ -75,18 +82,24 @@ def _automaton(weights: dict[str, float]) -> ahocorasick.Automaton:
 
 def weighted_hits(text: str, automaton: ahocorasick.Automaton) -> float:
     """The weights of all terms in the text together, as whole words and outside EXCEPTIONS."""
-    hits, excused = [], []
-    for end, (length, weight) in automaton.iter(folded(text)):
-        start, stop = end - length + 1, end + 1
-        if (start and text[start - 1].isalpha()) or (stop < len(text) and text[stop].isalpha()):
-            continue
-        if weight is None:
-            excused.append((start, stop))
-        else:
-            hits.append((start, stop, weight))
-    if excused:
-        hits = [x for x in hits if not any(a <= x[0] and x[1] <= b for a, b in excused)]
-    return sum(weight for _, _, weight in hits)
+    text = _UNSEEN.sub("", text)
+    hits, excused = {}, set()
+    readings = [text, _TWOFOLD.sub("l", text)] if _TWOFOLD.search(text) else [text]
+    for reading in readings:
+        for end, (length, weight) in automaton.iter(folded(reading)):
+            start, stop = end - length + 1, end + 1
+            if (start and text[start - 1].isalpha()) or (stop < len(text) and text[stop].isalpha()):
+                continue
+            if weight is None:
+                excused.add((start, stop))
+            else:
+                hits[start, stop] = weight
+    if not excused:
+        return sum(hits.values())
+    starts, stops = zip(*sorted(excused))
+    furthest = [0, *accumulate(stops, max)]
+    # A phrase covers a hit if one of those that begin no later ends no earlier.
+    return sum(weight for (start, stop), weight in hits.items() if furthest[bisect_right(starts, start)] < stop)
 
 
 def _features(weighted: np.ndarray, words: np.ndarray) -> np.ndarray:

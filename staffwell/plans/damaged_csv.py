@@ -31,8 +31,8 @@ def load_damaged_csv(spark: SparkSession, folder: str, store: TableStore, run_ti
 
     Returns for each file its table, the rows loaded and the records rejected, which
     add up to the file's records. Loading a file again replaces its rows in both
-    tables. Empty files are left out. With `multiline`, values may hold line breaks,
-    and each file is read by a single task.
+    tables. Empty files are left out. With `multiline`, values may hold line breaks;
+    a file that has some is read by a single task.
     """
     files = routed(list_csv_files(spark, folder))
     if not files:

@@ -94,7 +94,8 @@ def duplicate_staffing_days(spark: SparkSession, folder: str) -> DataFrame:
     keyed = valid.withColumns(
         {"_ccn": padded_key("PROVNUM"), "_day": compact_date("WorkDate")}
     )
-    report = quality.duplicate_key_report(keyed, ["_ccn", "_day"], valid.columns)
+    _, repeated = quality.split_repeated(keyed, ["_ccn", "_day"])
+    report = quality.duplicate_key_report(repeated, ["_ccn", "_day"], valid.columns)
     return report.select(
         report["_ccn"].alias("CCN"),
         report["_day"].alias("WorkDate"),

@@ -39,9 +39,8 @@ END = _U(0x2545F4914F6CDD1D)
 _TOTALS = "block int, bucket int, counts binary, tokens bigint, words bigint, top array<struct<word: bigint, times: bigint>>"
 #: Words, pairs and triples of words are counted; buckets of each level for one of words, as texts repeat fewer pairs.
 _BUCKETS = (1, 4, 4)
-#: Shares that counts after one or two words can weigh, and one in how many blocks fits them.
+#: Shares that counts after one or two words can weigh.
 _MIXES = np.array([0, 0.001, 0.003, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.97])
-_FITTED = 8
 _SEEN = 48
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, counts double, score double"
 
@@ -296,18 +295,24 @@ def _fitted(model):
         tokens, first = _tokens(table["text"])
         levels = _levels(tokens, first)
         counts = _looked_up(levels, totals)
-        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        learned = ~table["held_out"].to_numpy()[text]
+        # Held-out texts teach nothing, so only the others go on.
+        texts = ~table["held_out"].to_numpy()
+        if not texts.any():
+            return pa.table({"place": np.empty(0, np.int64), "gain": np.empty(0)})
+        sizes = np.diff(first)
+        learned, sizes = np.repeat(texts, sizes), sizes[texts]
+        tokens, levels, counts = tokens[learned], [x[learned] for x in levels], [x[learned] for x in counts]
+        first, text = np.concatenate([[0], np.cumsum(sizes)]), np.repeat(np.arange(len(sizes)), sizes)
         chance = np.exp(_logs(model.value, tokens, first, counts[0]))
         others = []
         for values, count in zip(levels, counts):
             _, place, own = np.unique(mix(values + mix(text.astype(np.uint64) + _U(1))), return_inverse=True, return_counts=True)
-            others.append(np.maximum(count - own[place] * learned, 0))
+            others.append(np.maximum(count - own[place], 0))
         gains = np.zeros((2, _SEEN, len(_MIXES)))
         for k, (share, seen) in enumerate(_shares(others, first)):
             # All tokens without a share gain the same, the logarithm of what is left to the model.
-            some = learned & (share > 0)
-            ratio, none = share[some] / chance[some], np.bincount(seen[learned & (share == 0)], minlength=_SEEN)[:_SEEN]
+            some = share > 0
+            ratio, none = share[some] / chance[some], np.bincount(seen[~some], minlength=_SEEN)[:_SEEN]
             for j, much in enumerate(_MIXES):
                 gains[k, :, j] = np.bincount(seen[some], np.log(1 - much + much * ratio), _SEEN)[:_SEEN] + none * np.log(1 - much)
             much = _MIXES[gains[k].argmax(axis=1)][seen]
@@ -317,8 +322,10 @@ def _fitted(model):
     return run
 
 
-def _scored(model, mixes: np.ndarray):
+def _scored(model):
     def run(table: pa.Table, totals: pa.Table) -> pa.Table:
+        gains = next((g for g in totals["gains"].to_pylist() if g), [0.0] * (2 * _SEEN * len(_MIXES)))
+        mixes = _MIXES[np.reshape(gains, (2, _SEEN, -1)).argmax(axis=2)]
         tokens, first = _tokens(table["text"])
         counts = _looked_up(_levels(tokens, first), totals)
         logs = _logs(model.value, tokens, first, counts[0])
@@ -361,12 +368,12 @@ def language_scores(docs: DataFrame, rounds: int = 3, block_bytes: int = 4 << 20
         share = docs.where(~F.col("held_out") & (F.pmod(F.xxhash64("text"), F.lit(rounds)) == k)).select("text")
         model = _averaged(model, share.mapInArrow(_trained(context.broadcast(model)), "row int, used double, weights array<float>"))
     counts = totals.where("block is not null").select("block", "bucket", "counts")
-    known, some = context.broadcast(model), F.col("block") % _FITTED == 0
-    gains = np.zeros(2 * _SEEN * len(_MIXES))
-    fitted = blocks.where(some).groupBy("block").cogroup(counts.where(some).groupBy("block")).applyInArrow(_fitted(known), "place bigint, gain double")
-    for place, gain in fitted.groupBy("place").agg(F.sum("gain")).collect():
-        gains[place] = gain
-    mixes = _MIXES[gains.reshape(2, _SEEN, -1).argmax(axis=2)]
-    found = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_scored(known, mixes), _SCORES)
+    known = context.broadcast(model)
+    fitted = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_fitted(known), "place bigint, gain double")
+    gains = fitted.groupBy("place").agg(F.sum("gain").alias("gain")).agg(F.sort_array(F.collect_list(F.struct("place", "gain")))["gain"].alias("gains"))
+    # Every block holds ends, so the gains reach it with their bucket. As one query, both steps share the shuffled texts.
+    with_ends = F.col("bucket") == (int(END) >> 32) * buckets >> 32
+    counts = counts.crossJoin(F.broadcast(gains)).withColumn("gains", F.when(with_ends, F.col("gains")))
+    found = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_scored(known), _SCORES)
     base = F.col("counts") - F.col("n_tokens") * F.log10(F.lit(float(tokens + words + 1)))
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), base.alias("base_score"), "score")

@@ -96,6 +96,20 @@ def test_language_scores_know_what_follows_rare_words(spark):
     assert sum(row.score for row in found) > 0.65 * sum(row.base_score for row in found)
 
 
+def test_language_scores_learn_from_every_block(spark):
+    """What follows a word is learned although the first of the five blocks is empty."""
+
+    def text(k: int) -> str:
+        chosen = random.Random(k)
+        return " ".join(f"a{n} b{n}" for n in (chosen.randrange(3000) for _ in range(100)))
+
+    ids = [r.id for r in spark.range(600).where("pmod(xxhash64(id), 5) > 0").limit(400).collect()]
+    rows = [(k, text(k), n % 7 == 2) for n, k in enumerate(ids)]
+    assert 400_000 < sum(len(r[1]) for r in rows) <= 500_000
+    found = language_scores(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), block_bytes=100_000, bucket_bytes=100_000).where("held_out").collect()
+    assert sum(row.score for row in found) > 0.65 * sum(row.base_score for row in found)
+
+
 def test_personal_data_places(spark):
     # The names, numbers and addresses are made up.
     text = "é 🙂 mail a.b@c.example.org, card 4111 1111 1111 1111 or 4111111111111112; +1 (202) 555-0143 at 10.0.0.255, 10.0.0.256 iban GB82 WEST 1234 5698 7654 32"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from staffwell.operators import quality, silver
-from staffwell.plans.storage import checkpointed
+from staffwell.plans.storage import TableStore, checkpointed
 
 
 def test_only_repeated_keys_are_compared(spark):
@@ -31,3 +33,13 @@ def test_facility_days_without_copies_are_not_shuffled(spark):
 def test_steps_are_stored_as_parquet(spark):
     kept = checkpointed(spark.range(3).withColumn("t", F.lit(None).cast("string")))
     assert kept.count() == 3 and all(f.endswith(".parquet") for f in kept.inputFiles())
+
+
+def test_derived_columns_are_computed_after_the_shuffle(spark, scratch):
+    # Made-up texts with the characters that packing uses.
+    texts = ['a","b', "\x01", '\\","', '"', "", None, '\\u0001', "x\ny"]
+    rows = spark.createDataFrame([("p", t, t, float(i)) for i, t in enumerate(texts)], "part string, t string, u string, n double")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="derived-", dir=scratch))
+    store.replace(rows.withColumn("twice", F.lit(-1.0)), "silver", "packed", ["part"], derived={"twice": F.col("n") * 2})
+    found = store.read("silver", "packed").select("t", "u", "n", "twice").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[2]) == [(t, t, float(i), 2.0 * i) for i, t in enumerate(texts)]

@@ -43,3 +43,15 @@ def test_derived_columns_are_computed_after_the_shuffle(spark, scratch):
     store.replace(rows.withColumn("twice", F.lit(-1.0)), "silver", "packed", ["part"], derived={"twice": F.col("n") * 2})
     found = store.read("silver", "packed").select("t", "u", "n", "twice").collect()
     assert sorted(map(tuple, found), key=lambda r: r[2]) == [(t, t, float(i), 2.0 * i) for i, t in enumerate(texts)]
+
+
+def test_large_partitions_are_sorted_in_small_tasks(spark, scratch):
+    # Digests hardly shrink in the shuffle: 40 MB of them belong to one partition.
+    rows = spark.range(0, 600_000, 1, 8).select(F.lit("p").alias("part"), F.sha2(F.col("id").cast("string"), 256).alias("t"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size, None)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="large-", dir=scratch))
+    store.replace(rows, "silver", "large", ["part"])
+    found = store.read("silver", "large")
+    assert found.count() == 600_000 and len(found.inputFiles()) > 1
+    assert spark.conf.get(size, None) == before
